@@ -36,11 +36,11 @@ def number_rows(
     pid = F.spark_partition_id()
     tagged = ordered.select(
         "*",
-        pid.alias("_pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_pos"),
+        pid.alias("_rownum_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_rownum_pos"),
     )
     counts = sorted(
-        (r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect()
+        (r["_rownum_pid"], r["count"]) for r in tagged.groupBy("_rownum_pid").count().collect()
     )
     offsets, running = [], int(start_after)
     for p, n in counts:
@@ -48,12 +48,12 @@ def number_rows(
         running += n
     if not offsets:
         return ordered.withColumn(id_col, F.lit(None).cast("long")).limit(0)
-    offset_df = spark.createDataFrame(offsets, "_pid int, _offset long")
+    offset_df = spark.createDataFrame(offsets, "_rownum_pid int, _rownum_offset long")
     # One row per partition: a size-bounded broadcast.
     return (
-        tagged.join(F.broadcast(offset_df), "_pid")
-        .withColumn(id_col, F.col("_offset") + F.col("_pos") + F.lit(1))
-        .drop("_pid", "_pos", "_offset")
+        tagged.join(F.broadcast(offset_df), "_rownum_pid")
+        .withColumn(id_col, F.col("_rownum_offset") + F.col("_rownum_pos") + F.lit(1))
+        .drop("_rownum_pid", "_rownum_pos", "_rownum_offset")
     )
 
 

@@ -6,6 +6,7 @@ Writing the result is the job of :mod:`vitrine.sources.warehouse`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -24,12 +25,15 @@ class Loaded:
 
     table: DataFrame
     rejects: DataFrame
+    touched: DataFrame | None = None  # rows inserted or updated, with their batch
 
 
-def upsert_customers(current: DataFrame, incoming: DataFrame) -> Loaded:
+def upsert_customers(
+    current: DataFrame, incoming: DataFrame, arrival: Sequence[str] = LINE_ARRIVAL
+) -> Loaded:
     """Merge contact rows into the customers table by tax id.
 
-    ``incoming`` holds one contact row per (batch, cpf) with its arrival
+    ``incoming`` holds one contact row per (batch, cpf) with its ``arrival``
     columns (see ``first_customer_per_batch``).  Invalid rows are rejected.
     Per cpf the row of the latest batch wins, nulls included; known tax ids
     keep their id, new ones get dense ids after the largest existing id in the
@@ -41,9 +45,9 @@ def upsert_customers(current: DataFrame, incoming: DataFrame) -> Loaded:
     valid = checked.filter(F.size("reasons") == 0)
     latest = valid.groupBy("cpf").agg(
         F.max_by(
-            F.struct("name", "email", "phone"), F.struct("batch_start", "batch_end")
+            F.struct("name", "email", "phone", "batch_start"), F.struct("batch_start", "batch_end")
         ).alias("_new"),
-        F.min(F.struct(*LINE_ARRIVAL)).alias("_first"),
+        F.min(F.struct(*arrival)).alias("_first"),
     )
     merged = current.select(*CUSTOMER_COLUMNS).join(latest, "cpf", "full_outer")
     touched = F.col("_new").isNotNull()
@@ -51,11 +55,19 @@ def upsert_customers(current: DataFrame, incoming: DataFrame) -> Loaded:
         F.when(touched, F.col("_new." + c)).otherwise(F.col(c)).alias(c)
         for c in ("name", "email", "phone")
     ]
-    kept = merged.filter(F.col("id").isNotNull()).select("id", *attrs, "cpf", "_first")
-    fresh = merged.filter(F.col("id").isNull()).select(*attrs, "cpf", "_first")
+    batch = F.col("_new.batch_start").alias("batch_start")
+    kept = merged.filter(F.col("id").isNotNull()).select(
+        "id", *attrs, "cpf", "_first", batch, touched.alias("_touched")
+    )
+    fresh = merged.filter(F.col("id").isNull()).select(*attrs, "cpf", "_first", batch)
     numbered = number_rows(fresh, ["_first", "cpf"], max_value(current, "id"))
     table = kept.select(*CUSTOMER_COLUMNS).unionByName(numbered.select(*CUSTOMER_COLUMNS))
-    return Loaded(table=table, rejects=rejects)
+    touched_rows = (
+        kept.filter("_touched")
+        .select(*CUSTOMER_COLUMNS, "batch_start")
+        .unionByName(numbered.select(*CUSTOMER_COLUMNS, "batch_start"))
+    )
+    return Loaded(table=table, rejects=rejects, touched=touched_rows)
 
 
 def resolve_customer_id(lines: DataFrame, customers: DataFrame) -> DataFrame:

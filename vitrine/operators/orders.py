@@ -253,15 +253,20 @@ def first_customer_per_batch(contacts: DataFrame) -> DataFrame:
     )
 
 
-def first_order_occurrence(lines: DataFrame) -> DataFrame:
+def first_order_occurrence(
+    lines: DataFrame,
+    within: Sequence[str] = (),
+    occurrence: Sequence[str] = ORDER_ARRIVAL,
+) -> DataFrame:
     """Keep each order number's lines from its first occurrence only.
 
-    The first occurrence is the smallest (batch_start, fetched_at, fetch_id,
-    page_no, order_pos) among the given lines' orders.  Lines without an
-    order number are all kept: there is nothing to repeat.
+    The first occurrence is the smallest ``occurrence`` key (by default
+    batch_start, fetched_at, fetch_id, page_no, order_pos) among the given
+    lines' orders, per order number and ``within`` group (e.g. per batch).
+    Lines without an order number are all kept: there is nothing to repeat.
     """
-    occ = F.struct(*ORDER_ARRIVAL)
-    first = F.min(occ).over(Window.partitionBy("order_id"))
+    occ = F.struct(*occurrence)
+    first = F.min(occ).over(Window.partitionBy(*within, "order_id"))
     return (
         lines.withColumn("_first", first)
         .filter(F.col("order_id").isNull() | (F.col("_first") == occ))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine import schemas
 from vitrine.operators import catalog as cat
 from vitrine.operators import orders as ops
 from vitrine.operators.constraints import check_row_constraints, orphans, route_rejects
@@ -33,10 +34,15 @@ from vitrine.operators.windows import previous_day_window
 from vitrine.plans import reports
 from vitrine.plans.catalog import catalog_steps, catalog_tables, init_warehouse, load_catalog
 from vitrine.plans.orders import load_daily_orders, load_orders, reconciliation
-from vitrine.schemas import LINE_ARRIVAL
-from vitrine.sources import tables
+from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS
+from vitrine.plans import staging
+from vitrine.plans.staging import StagingArea
+from vitrine.session import new_run_dir
+from vitrine.sources import staged, tables, warehouse
 from vitrine.sources.pages import decode_pages, distinct_pages
 
+ORDERS_WITH_BATCH = [*ORDER_COLUMNS, "batch_start"]
+
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
     return decode_pages(tables.pages(spark, root)).orders
@@ -537,3 +543,131 @@ def product_units_ordered(spark: SparkSession, root: str) -> DataFrame:
             F.sum("_lines").cast("long").alias("line_count"),
         )
     )
+
+
+# ---- staged files ----------------------------------------------------------
+
+def _area(spark: SparkSession, name: str) -> StagingArea:
+    return StagingArea(new_run_dir(spark, name))
+
+
+def _staged(spark: SparkSession, root: str, name: str) -> StagingArea:
+    area = _area(spark, name)
+    counts, _ = staging.stage_order_batches(tables.pages(spark, root), area)
+    counts.count()
+    return area
+
+
+def stage_order_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Write each batch's staged order-line and customer files; count their rows."""
+    counts, _ = staging.stage_order_batches(tables.pages(spark, root), _area(spark, "stage"))
+    return counts.select("batch_start", "batch_end", "kind", F.col("row_count").cast("long"))
+
+
+def order_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write every paid line to its batch's order-line CSV files; count rows per batch."""
+    counts = staging.write_order_files(_paid_lines(spark, root), _area(spark, "order-sink").orders)
+    return counts.select("batch_start", "batch_end", F.col("row_count").cast("long"))
+
+
+def customer_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write each batch's first contact rows to its customer CSV files."""
+    _, contacts = ops.split_contact_columns(_paid_lines(spark, root))
+    counts = staging.write_customer_files(
+        ops.first_customer_per_batch(contacts), _area(spark, "customer-sink").customers
+    )
+    return counts.select("batch_start", "batch_end", F.col("row_count").cast("long"))
+
+
+def _resolved(spark: SparkSession, root: str) -> tuple[StagingArea, staging.Resolved]:
+    area = _staged(spark, root, "resolve")
+    customers = staging.load_staged_customers(tables.customers(spark, root), area).table
+    return area, staging.resolve_staged_orders(area, customers)
+
+
+def resolved_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write each batch's key-resolved lines (18 columns); count rows per batch."""
+    _, resolved = _resolved(spark, root)
+    return resolved.counts.select("batch_start", "batch_end", F.col("row_count").cast("long"))
+
+
+def order_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order-line files read back with their declared types."""
+    area = _staged(spark, root, "order-scan")
+    return staged.order_csv_scan(spark, area.orders).rows.select(
+        "batch_start", "batch_end", *schemas.STAGED_LINE_COLUMNS
+    )
+
+
+def customer_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customer files read back as text."""
+    area = _staged(spark, root, "customer-scan")
+    return staged.customer_csv_scan(spark, area.customers).rows.select(
+        "batch_start", "batch_end", "name", "phone", "email", "cpf"
+    )
+
+
+RESOLVED_SCAN_COLUMNS = [
+    "batch_start", "batch_end", "order_id", "order_date", "customer_id", "status",
+    "payment_method", "kit_sku", "quantity", "total_value", "total_product",
+    "total_shipment", "coupom_code", "coupom_value", "delivery_state", "utm_source",
+    "utm_medium", "utm_campaign", "transaction_installments", "transaction_value",
+]
+
+
+def resolved_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Key-resolved files read back; rows without an integer customer id are reported."""
+    area, resolved = _resolved(spark, root)
+    resolved.counts.count()
+    return staged.resolved_csv_scan(spark, area.resolved).rows.select(*RESOLVED_SCAN_COLUMNS)
+
+
+def resolve_staged_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines with their customer id; writes the resolved files."""
+    _, resolved = _resolved(spark, root)
+    resolved.counts.count()
+    return resolved.rows
+
+
+def load_staged_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customers table after upserting every staged customer file."""
+    area = _staged(spark, root, "staged-customers")
+    return staging.load_staged_customers(tables.customers(spark, root), area).table
+
+
+def load_staged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table after appending every resolved staged line."""
+    area, resolved = _resolved(spark, root)
+    resolved.counts.count()
+    return staging.load_staged_lines(area, tables.orders(spark, root), _catalog(spark, root).kits).orders
+
+
+# ---- warehouse tables ------------------------------------------------------
+
+def table_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Commit a backfill's customer, kit and order rows per (table, batch)."""
+    out = new_run_dir(spark, "warehouse")
+    load = _order_load(spark, root)
+    lines = load.lines
+    first_batch = lines.groupBy(F.col("kit_sku").alias("sku")).agg(
+        F.min("batch_start").alias("batch_start")
+    )
+    placeholders = load.kits.filter("placeholder").join(first_batch, "sku").select(
+        "sku", "name", "batch_start"
+    )
+    written = {
+        "customers": load.touched_customers,
+        "kits": placeholders,
+        "orders": load.appended.select(*ORDERS_WITH_BATCH),
+    }
+    result = None
+    for name, df in written.items():
+        warehouse.commit_batches(df, f"{out}/{name}")
+        counts = warehouse.committed_counts(spark, f"{out}/{name}", name)
+        result = counts if result is None else result.unionByName(counts)
+    return result.select("table_name", "batch_start", F.col("rows_committed").cast("long"))
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The customer-key lookup: cpf and id of every stored customer."""
+    return warehouse.table_scan(spark, tables.table_path(root, "warehouse_customers"), ["cpf", "id"])

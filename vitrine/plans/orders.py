@@ -39,6 +39,7 @@ class OrderLoad:
     rejected_lines: DataFrame  # lines quarantined, with reasons
     rejected_customers: DataFrame  # contact rows quarantined, with reasons
     rejected_pages: DataFrame  # pages whose body is not JSON
+    touched_customers: DataFrame  # customers inserted or updated, with their batch
 
 
 def prepare_lines(pages: DataFrame, source_tz: str = "UTC", checkpoint: bool = True):
@@ -83,6 +84,7 @@ def load_orders(
         rejected_lines=rejected,
         rejected_customers=upsert.rejects,
         rejected_pages=rejected_pages,
+        touched_customers=upsert.touched,
     )
 
 
