@@ -115,7 +115,7 @@ def failed_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     """For every fetch: are all its pages present and readable JSON?"""
-    return reports.fetch_completeness(tables.pages(spark, root))
+    return reports.fetch_completeness(tables.pages(spark, root)).drop("all_landed")
 
 
 def quarantined_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,9 @@ def _page_status(pages: DataFrame) -> DataFrame:
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """One row per fetch: window, total_pages, pages present and invalid, complete.
 
+    ``complete`` needs pages 1..total_pages present and valid JSON;
+    ``all_landed`` only needs them present.
+
     Two aggregations and a join on the (small) per-fetch totals; no window
     over a fetch's pages, so a fetch holding a large share of the pages is
     still counted map-side.
@@ -55,6 +58,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
             F.count_if(
                 F.col("valid") & F.col("page_no").between(F.lit(1), F.col("total_pages"))
             ).alias("_good"),
+            F.count_if(F.col("page_no").between(F.lit(1), F.col("total_pages"))).alias("_landed"),
         )
     )
     return totals.join(counted, "fetch_id").select(
@@ -65,6 +69,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
         F.col("pages_present").cast("int").alias("pages_present"),
         F.col("pages_invalid").cast("int").alias("pages_invalid"),
         (F.col("total_pages").isNotNull() & (F.col("_good") == F.col("total_pages"))).alias("complete"),
+        (F.col("total_pages").isNotNull() & (F.col("_landed") == F.col("total_pages"))).alias("all_landed"),
     )
 
 
