@@ -52,6 +52,35 @@ def prepare_lines(pages: DataFrame, source_tz: str = "UTC", checkpoint: bool = T
     return lines, decoded.quarantine
 
 
+def upsert_feed_customers(lines: DataFrame, customers: DataFrame):
+    """Upsert the contacts of prepared lines (first row per batch and cpf)."""
+    _, contacts = ops.split_contact_columns(lines)
+    return upsert_customers(customers, ops.first_customer_per_batch(contacts))
+
+
+@dataclass
+class LineLoad:
+    kits: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+    appended: DataFrame
+    rejected_lines: DataFrame
+
+
+def load_lines(
+    lines: DataFrame, customers: DataFrame, orders: DataFrame, kits: DataFrame
+) -> LineLoad:
+    """Resolve, check and append prepared lines against a customers table."""
+    resolved = check_row_constraints(resolve_customer_id(lines, customers))
+    passing = resolved.filter(F.size("violations") == 0)
+    rejected = resolved.filter(F.size("violations") > 0).withColumn("reasons", F.col("violations"))
+    kits_next = add_placeholder_kits(kits, lines, max_sku_length=100)
+    orders_next, appended = append_order_lines(orders, passing, skip_loaded=True)
+    return LineLoad(
+        kits=kits_next, orders=orders_next, lines=resolved, appended=appended, rejected_lines=rejected
+    )
+
+
 def load_orders(
     pages: DataFrame,
     customers: DataFrame,
@@ -61,27 +90,22 @@ def load_orders(
 ) -> OrderLoad:
     """Load every page given: upsert contacts, add placeholder kits, append lines.
 
-    Lines failing a column rule (a missing customer id included) are
-    quarantined; of the rest, an order already stored or met earlier in arrival
-    order is skipped whole.  Appended ids continue the table's, dense in
-    arrival order.
+    Contacts of all the pages are upserted first and every line is resolved
+    against the resulting table.  Lines failing a column rule (a missing
+    customer id included) are quarantined; of the rest, an order already
+    stored or met earlier in arrival order is skipped whole.  Appended ids
+    continue the table's, dense in arrival order.
     """
     lines, rejected_pages = prepare_lines(pages, source_tz)
-    _, contacts = ops.split_contact_columns(lines)
-    upsert = upsert_customers(customers, ops.first_customer_per_batch(contacts))
-    customers_next = upsert.table
-    resolved = check_row_constraints(resolve_customer_id(lines, customers_next))
-    passing = resolved.filter(F.size("violations") == 0)
-    rejected = resolved.filter(F.size("violations") > 0).withColumn("reasons", F.col("violations"))
-    kits_next = add_placeholder_kits(kits, lines, max_sku_length=100)
-    orders_next, appended = append_order_lines(orders, passing, skip_loaded=True)
+    upsert = upsert_feed_customers(lines, customers)
+    loaded = load_lines(lines, upsert.table, orders, kits)
     return OrderLoad(
-        customers=customers_next,
-        kits=kits_next,
-        orders=orders_next,
-        lines=resolved,
-        appended=appended,
-        rejected_lines=rejected,
+        customers=upsert.table,
+        kits=loaded.kits,
+        orders=loaded.orders,
+        lines=loaded.lines,
+        appended=loaded.appended,
+        rejected_lines=loaded.rejected_lines,
         rejected_customers=upsert.rejects,
         rejected_pages=rejected_pages,
         touched_customers=upsert.touched,
