@@ -8,6 +8,7 @@ append, and parsing the JSON bodies is the costliest step.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,6 @@ from vitrine.operators.loads import (
     resolve_customer_id,
     upsert_customers,
 )
-from vitrine.operators.windows import previous_day_window
 from vitrine.schemas import LINE_ARRIVAL
 from vitrine.session import shared_dir
 from vitrine.sources.pages import decode_pages
@@ -113,9 +113,12 @@ def load_orders(
 
 
 def pages_of_day(pages: DataFrame, run_date: str) -> DataFrame:
-    """Pages of the one-day window before ``run_date``."""
-    window = previous_day_window(pages.sparkSession, run_date)
-    return pages.join(window.select("batch_start", "batch_end"), ["batch_start", "batch_end"], "left_semi")
+    """Pages of the one-day window before ``run_date``.
+
+    A literal filter, so the Parquet scan skips other days' row groups.
+    """
+    day = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    return pages.filter((F.col("batch_start") == F.lit(day)) & (F.col("batch_end") == F.lit(day)))
 
 
 def load_daily_orders(
