@@ -38,6 +38,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Marker the reader gives a quoted empty field, mapped back to '' after the
+# scan; an unquoted empty field stays null.
+EMPTY_MARK = "\u0001"
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -45,7 +48,7 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -71,15 +74,18 @@ def write_batches(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    raw = (
-        spark.read.options(**READ_OPTIONS)
-        .option("basePath", path)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    return raw.withColumn("batch_start", F.col("batch_start").cast("date")).withColumn(
-        "batch_end", F.col("batch_end").cast("date")
+    raw = spark.read.options(**READ_OPTIONS).option("basePath", path).csv(path)
+    fields = [
+        F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+        for c in raw.columns
+        if c not in BATCH
+    ]
+    return raw.select(
+        F.col("batch_start").cast("date").alias("batch_start"),
+        F.col("batch_end").cast("date").alias("batch_end"),
+        *fields,
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
 
 
