@@ -155,3 +155,23 @@ def catalog_tables(load: CatalogLoad) -> DataFrame:
             )
         )
     )
+
+
+def write_catalog_load(load: CatalogLoad, out: str) -> DataFrame:
+    """Store the three tables (parents before kits_content) and the quarantine.
+
+    Returns the stored tables read back, as one frame with a ``target`` column.
+    """
+    spark = load.products.sparkSession
+    load.products.write.mode("overwrite").parquet(f"{out}/products")
+    load.kits.write.mode("overwrite").parquet(f"{out}/kits")
+    load.kits_content.write.mode("overwrite").parquet(f"{out}/kits_content")
+    load.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored = CatalogLoad(
+        products=spark.read.parquet(f"{out}/products"),
+        kits=spark.read.parquet(f"{out}/kits"),
+        kits_content=spark.read.parquet(f"{out}/kits_content"),
+        quarantine=spark.read.parquet(f"{out}/quarantine"),
+        steps=load.steps,
+    )
+    return catalog_tables(stored)

@@ -32,8 +32,13 @@ from vitrine.operators.loads import (
 )
 from vitrine.operators.windows import previous_day_window
 from vitrine.plans import reports
-from vitrine.plans.catalog import catalog_steps, catalog_tables, init_warehouse, load_catalog
-from vitrine.plans.orders import load_daily_orders, load_orders, reconciliation
+from vitrine.plans.catalog import (
+    catalog_steps,
+    init_warehouse,
+    load_catalog,
+    write_catalog_load,
+)
+from vitrine.plans.orders import load_daily_orders, load_orders, reconciliation, write_order_load
 from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS
 from vitrine.plans import staging
 from vitrine.plans.staging import StagingArea
@@ -77,8 +82,11 @@ def _order_load(spark: SparkSession, root: str):
 # ---- landed pages ----------------------------------------------------------
 
 def decode_order_pages(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order carried by each distinct landed page."""
-    return _summary(spark, root)
+    """One row per order of each distinct landed page; unreadable pages are
+    written to a quarantine table."""
+    decoded = decode_pages(tables.pages(spark, root))
+    decoded.quarantine.write.parquet(new_run_dir(spark, "page-quarantine"))
+    return ops.order_summary(decoded.orders)
 
 
 def paged_order_scan(
@@ -245,8 +253,14 @@ def coerce_order_types(spark: SparkSession, root: str, source_tz: str = "UTC") -
 # ---- customers and keys ----------------------------------------------------
 
 def upsert_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    """The customers table after merging this feed's contacts."""
-    return _upserted(spark, root, _paid_lines(spark, root)).table
+    """Merge this feed's contacts and return the stored customers table."""
+    out = new_run_dir(spark, "customers")
+    upsert = _upserted(spark, root, _paid_lines(spark, root))
+    upsert.rejects.select(
+        "batch_start", "batch_end", "cpf", "name", "email", "phone", "reasons"
+    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    upsert.table.write.mode("overwrite").parquet(f"{out}/customers")
+    return spark.read.parquet(f"{out}/customers")
 
 
 def rejected_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -316,9 +330,11 @@ def check_row_constraints_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_rejects_job(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
-    """Paid lines set aside, per line or whole batch, with reasons."""
+    """Paid lines set aside, per line or whole batch, written to a quarantine table."""
     _, rejected = route_rejects(_checked_lines(spark, root), on_error)
-    return rejected.select(*ops.LINE_KEYS, "batch_start", "order_id", "reasons")
+    out = new_run_dir(spark, "rejects")
+    rejected.select(*ops.LINE_KEYS, "batch_start", "order_id", "reasons").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def null_key_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -460,8 +476,8 @@ def insert_kit_contents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    """products, kits and kits_content loaded from the two tabs, as one frame."""
-    return catalog_tables(_catalog(spark, root))
+    """Load and store products, kits and kits_content from the two tabs."""
+    return write_catalog_load(_catalog(spark, root), new_run_dir(spark, "catalog"))
 
 
 def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -498,20 +514,23 @@ def append_order_lines_job(spark: SparkSession, root: str, skip_loaded: bool = F
 
 
 def backfill_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The orders table after loading every landed window."""
-    return _order_load(spark, root).orders
+    """Load every landed window and return the stored orders table."""
+    return write_order_load(
+        _order_load(spark, root), tables.orders(spark, root), new_run_dir(spark, "backfill")
+    )
 
 
 def load_daily_orders_job(spark: SparkSession, root: str, run_date: str = "2024-12-27") -> DataFrame:
     """The orders table after loading the day before ``run_date``."""
+    base = tables.orders(spark, root)
     load = load_daily_orders(
         tables.pages(spark, root),
         run_date,
         tables.customers(spark, root),
-        tables.orders(spark, root),
+        base,
         _catalog(spark, root).kits,
     )
-    return load.orders
+    return write_order_load(load, base, new_run_dir(spark, "daily"))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -22,9 +22,10 @@ from vitrine.operators.loads import (
     resolve_customer_id,
     upsert_customers,
 )
-from vitrine.schemas import LINE_ARRIVAL
+from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS, ORDERS
 from vitrine.session import shared_dir
 from vitrine.sources.pages import decode_pages
+from vitrine.sources.warehouse import commit_batches
 
 
 @dataclass
@@ -157,3 +158,28 @@ def reconciliation(load: OrderLoad) -> DataFrame:
 
 
 __all__ = ["LINE_ARRIVAL", "OrderLoad", "load_daily_orders", "load_orders", "prepare_lines", "reconciliation"]
+
+
+def write_order_load(load: OrderLoad, base_orders: DataFrame, out: str) -> DataFrame:
+    """Store a load under ``out`` and return the next orders table, read back.
+
+    Customers and kits are written first (a new version of each), so every
+    line written afterwards finds its parents; then the appended lines, one
+    partition per batch, and the three quarantines.  The stored orders table
+    is the untouched base plus the appended partitions.
+    """
+    spark = base_orders.sparkSession
+    load.customers.write.mode("overwrite").parquet(f"{out}/customers")
+    load.kits.write.mode("overwrite").parquet(f"{out}/kits")
+    commit_batches(load.appended.select(*ORDER_COLUMNS, "batch_start"), f"{out}/orders")
+    load.rejected_lines.select(
+        "fetch_id", "page_no", "order_pos", "line_pos", "batch_start", "order_id", "reasons"
+    ).write.mode("overwrite").parquet(f"{out}/quarantine/lines")
+    load.rejected_customers.select(
+        "batch_start", "batch_end", "cpf", "name", "email", "phone", "reasons"
+    ).write.mode("overwrite").parquet(f"{out}/quarantine/customers")
+    load.rejected_pages.write.mode("overwrite").parquet(f"{out}/quarantine/pages")
+    appended = spark.read.schema(
+        ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDERS.fields) + ", batch_start date"
+    ).parquet(f"{out}/orders")
+    return base_orders.select(*ORDER_COLUMNS).unionByName(appended.select(*ORDER_COLUMNS))
