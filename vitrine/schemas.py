@@ -14,12 +14,8 @@ def _struct(**fields: T.DataType) -> T.StructType:
 # Landed page rows, as the order feed stores them.
 PAGE_COLUMNS = ["fetch_id", "batch_start", "batch_end", "page_no", "fetched_at", "body"]
 
-# First parse of a page body: the envelope only.  Orders stay JSON text so that
-# an oddly shaped order never invalidates the page it came on.
-PAGE_ENVELOPE = _struct(meta=S, data=T.ArrayType(S), _corrupt_record=S)
-
-# Second parse, one order at a time.  Every leaf is text (amounts and counts
-# arrive as JSON numbers or quoted text); ``number`` must be a JSON integer.
+# One order of a page.  Every leaf is text (amounts and counts arrive as JSON
+# numbers or quoted text); ``number`` must be a JSON integer.
 # ``promocode.data`` is an object when a coupon was used and ``[]`` otherwise,
 # so it is kept as JSON text.
 ORDER = _struct(
@@ -45,6 +41,11 @@ ORDER = _struct(
     spreadsheet=_struct(data=T.ArrayType(_struct(sku=S, product=S, quantity=S))),
 )
 
+# A page body.  The reader keeps partial results: a value of the wrong shape
+# becomes null and flags ``_corrupt_record``, while the rest of the page,
+# siblings included, is kept.
+PAGE_BODY = _struct(meta=S, data=T.ArrayType(ORDER), _corrupt_record=S)
+
 DEC = T.DecimalType(10, 2)
 
 CUSTOMERS = T.StructType(

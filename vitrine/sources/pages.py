@@ -27,28 +27,30 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*schemas.PAGE_COLUMNS).distinct()
 
 
-def _envelope(body: Column) -> Column:
+def _parse(body: Column) -> Column:
     return F.from_json(
         body,
-        schemas.PAGE_ENVELOPE,
+        schemas.PAGE_BODY,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
 
 
 def with_envelope(pages: DataFrame) -> DataFrame:
-    """Parse each body's envelope; add ``valid``, ``meta`` and ``data``.
+    """Parse each body once; add ``valid``, ``meta`` and ``data`` (the orders).
 
     ``valid`` is true when the body is JSON.  The reader flags a record when it
-    is malformed or when its envelope has an unexpected shape; only for those
+    is malformed or when some value has an unexpected shape; only for those
     few flagged rows is the body parsed a second time to tell the two apart.
+    ``data`` of an invalid body is dropped, even where the reader recovered
+    part of it.
     """
     flagged = F.col("_env._corrupt_record").isNotNull()
     valid = F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(True)
-    return pages.withColumn("_env", _envelope(F.col("body"))).select(
+    return pages.withColumn("_env", _parse(F.col("body"))).select(
         *[F.col(c) for c in pages.columns],
         valid.alias("valid"),
         F.col("_env.meta").alias("meta"),
-        F.when(~flagged, F.col("_env.data")).alias("data"),
+        F.when(valid, F.col("_env.data")).alias("data"),
     )
 
 
@@ -73,23 +75,18 @@ def decode_pages(pages: DataFrame) -> DecodedPages:
     is not JSON land in ``quarantine`` with reason ``invalid_json``.
     """
     parsed = with_envelope(distinct_pages(pages))
-    orders = parsed.filter("valid").select(
+    # ``data`` is already null for invalid bodies, so no filter on ``valid`` is
+    # needed.  The outer form matters: for a plain explode Spark infers a
+    # ``size(data) > 0`` filter and pushes it below the dedup, which would
+    # parse every body twice.
+    orders = parsed.select(
         "fetch_id",
         "batch_start",
         "batch_end",
         "page_no",
         "fetched_at",
-        F.posexplode("data").alias("order_pos", "order_json"),
-    )
-    orders = orders.select(
-        "fetch_id",
-        "batch_start",
-        "batch_end",
-        "page_no",
-        "fetched_at",
-        "order_pos",
-        F.from_json("order_json", schemas.ORDER).alias("o"),
-    )
+        F.posexplode_outer("data").alias("order_pos", "o"),
+    ).filter(F.col("order_pos").isNotNull())
     quarantine = parsed.filter(~F.col("valid")).select(
         "fetch_id", "page_no", "batch_start", "batch_end", F.lit("invalid_json").alias("reason")
     )
