@@ -117,15 +117,7 @@ def load_catalog(sheet_rows: DataFrame, current: Warehouse | None = None) -> Cat
         .unionByName(
             kits.rejects.select(F.lit("kits").alias("target"), F.col("sku").alias("item"), "reasons")
         )
-        .unionByName(
-            contents.rejects.select(
-                F.lit("kits_content").alias("target"),
-                F.concat(
-                    F.coalesce("kit_sku", F.lit("")), F.lit("|"), F.coalesce("product_sku", F.lit(""))
-                ).alias("item"),
-                "reasons",
-            )
-        )
+        .unionByName(_content_rejects(contents.rejects))
     )
     return CatalogLoad(
         products=products.table,
@@ -136,6 +128,16 @@ def load_catalog(sheet_rows: DataFrame, current: Warehouse | None = None) -> Cat
     )
 
 
+def _content_rejects(rejects: DataFrame) -> DataFrame:
+    return rejects.select(
+        F.lit("kits_content").alias("target"),
+        F.concat(
+            F.coalesce("kit_sku", F.lit("")), F.lit("|"), F.coalesce("product_sku", F.lit(""))
+        ).alias("item"),
+        "reasons",
+    )
+
+
 def catalog_tables(load: CatalogLoad) -> DataFrame:
     """The three loaded tables as one frame with a ``target`` column."""
     s = F.lit(None).cast("string")
@@ -158,18 +160,28 @@ def catalog_tables(load: CatalogLoad) -> DataFrame:
 
 
 def write_catalog_load(load: CatalogLoad, out: str) -> DataFrame:
-    """Store the three tables (parents before kits_content) and the quarantine.
+    """Store the three tables and the quarantine; kits_content goes last.
 
-    Returns the stored tables read back, as one frame with a ``target`` column.
+    The edges are checked against the stored products and kits, read back,
+    so the parents are computed once and every stored edge has them.
+    Returns the stored tables as one frame with a ``target`` column.
     """
     spark = load.products.sparkSession
     load.products.write.mode("overwrite").parquet(f"{out}/products")
     load.kits.write.mode("overwrite").parquet(f"{out}/kits")
-    load.kits_content.write.mode("overwrite").parquet(f"{out}/kits_content")
-    load.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    products = spark.read.parquet(f"{out}/products")
+    kits = spark.read.parquet(f"{out}/kits")
+    contents = insert_kit_contents(
+        spark.createDataFrame([], schemas.KITS_CONTENT), load.steps.kept_edges, kits, products
+    )
+    contents.table.write.mode("overwrite").parquet(f"{out}/kits_content")
+    other = load.quarantine.filter(F.col("target") != "kits_content")
+    other.unionByName(_content_rejects(contents.rejects)).write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
     stored = CatalogLoad(
-        products=spark.read.parquet(f"{out}/products"),
-        kits=spark.read.parquet(f"{out}/kits"),
+        products=products,
+        kits=kits,
         kits_content=spark.read.parquet(f"{out}/kits_content"),
         quarantine=spark.read.parquet(f"{out}/quarantine"),
         steps=load.steps,

@@ -99,9 +99,11 @@ def load_orders(
     """
     lines, rejected_pages = prepare_lines(pages, source_tz)
     upsert = upsert_feed_customers(lines, customers)
-    loaded = load_lines(lines, upsert.table, orders, kits)
+    # The next customers table feeds the key lookup and the write: pin it once.
+    customers_next = upsert.table.checkpoint(eager=True)
+    loaded = load_lines(lines, customers_next, orders, kits)
     return OrderLoad(
-        customers=upsert.table,
+        customers=customers_next,
         kits=loaded.kits,
         orders=loaded.orders,
         lines=loaded.lines,
