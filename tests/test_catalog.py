@@ -95,3 +95,18 @@ def test_reload_changes_nothing(spark):
     assert sorted(again.products.collect()) == sorted(first.products.collect())
     assert sorted(again.kits.collect()) == sorted(first.kits.collect())
     assert sorted(again.kits_content.collect()) == sorted(first.kits_content.collect())
+
+
+def test_backfill_windows_and_window_of(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.operators.windows import backfill_windows, window_of
+
+    w = backfill_windows(spark, "2021-02-01", "2024-12-26")
+    rows = w.orderBy("batch_start").collect()
+    assert len(rows) == 204
+    assert str(rows[-1].batch_start) == "2024-12-23" and str(rows[-1].batch_end) == "2024-12-26"
+    assert backfill_windows(spark, "2024-01-02", "2024-01-01").count() == 0
+    days = spark.createDataFrame([("2021-02-01",), ("2021-02-07",), ("2021-02-08",), ("2024-12-25",)], "d string")
+    got = [str(r[0]) for r in days.select(window_of(F.to_date("d"), "2021-02-01")).collect()]
+    assert got == ["2021-02-01", "2021-02-01", "2021-02-08", "2024-12-23"]

@@ -9,6 +9,7 @@ store's usual defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ from vitrine.operators.loads import (
     unknown_kits,
     upsert_customers,
 )
-from vitrine.operators.windows import previous_day_window
+from vitrine.operators.windows import backfill_windows as window_plan
+from vitrine.operators.windows import previous_day_window, window_of
 from vitrine.plans import reports
 from vitrine.plans.catalog import (
     catalog_steps,
@@ -690,3 +692,28 @@ def table_sink(spark: SparkSession, root: str) -> DataFrame:
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The customer-key lookup: cpf and id of every stored customer."""
     return warehouse.table_scan(spark, tables.table_path(root, "warehouse_customers"), ["cpf", "id"])
+
+
+def backfill_windows(
+    spark: SparkSession, root: str, first: str = "2021-02-01", run_date: str = "2024-12-27", days: int = 7
+) -> DataFrame:
+    """The backfill's windows up to the day before ``run_date``, with landed pages.
+
+    Windows are ``days`` long from ``first``, the last one clipped; each is
+    matched to the landed pages whose window starts on it (an equi-join on
+    the computed start, not a range join) and counts its distinct pages and
+    fetches.  A window with no page is one the feed has not landed yet.
+    """
+    last = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
+    windows = window_plan(spark, first, last, days)
+    pages = distinct_pages(tables.pages(spark, root)).select("batch_start", "batch_end", "fetch_id")
+    assigned = pages.withColumn("window_start", window_of(F.col("batch_start"), first, days))
+    counts = assigned.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("page_count"), F.count_distinct("fetch_id").alias("fetch_count")
+    )
+    return windows.join(counts, windows.batch_start == counts.window_start, "left").select(
+        "batch_start",
+        "batch_end",
+        F.coalesce("page_count", F.lit(0)).cast("long").alias("page_count"),
+        F.coalesce("fetch_count", F.lit(0)).cast("long").alias("fetch_count"),
+    )
