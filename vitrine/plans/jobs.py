@@ -46,7 +46,7 @@ from vitrine.plans import staging
 from vitrine.plans.staging import StagingArea
 from vitrine.session import new_run_dir
 from vitrine.sources import staged, tables, warehouse
-from vitrine.sources.pages import decode_pages, distinct_pages
+from vitrine.sources.pages import decode_pages, distinct_pages, page_keys
 
 ORDERS_WITH_BATCH = [*ORDER_COLUMNS, "batch_start"]
 
@@ -142,8 +142,10 @@ def union_batches(spark: SparkSession, root: str) -> DataFrame:
 def previous_day_window_pages(spark: SparkSession, root: str, run_date: str = "2024-12-27") -> DataFrame:
     """The day before ``run_date`` as a window, with its landed page count."""
     day = previous_day_window(spark, run_date).first()["batch_start"]
-    pages = distinct_pages(tables.pages(spark, root)).filter(
-        (F.col("batch_start") == F.lit(day)) & (F.col("batch_end") == F.lit(day))
+    pages = page_keys(
+        tables.pages(spark, root).filter(
+            (F.col("batch_start") == F.lit(day)) & (F.col("batch_end") == F.lit(day))
+        )
     )
     # A global aggregate always yields one row, 0 when no page matches.
     return pages.agg(F.count(F.lit(1)).alias("page_count")).select(
@@ -706,7 +708,7 @@ def backfill_windows(
     """
     last = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
     windows = window_plan(spark, first, last, days)
-    pages = distinct_pages(tables.pages(spark, root)).select("batch_start", "batch_end", "fetch_id")
+    pages = page_keys(tables.pages(spark, root)).select("batch_start", "batch_end", "fetch_id")
     assigned = pages.withColumn("window_start", window_of(F.col("batch_start"), first, days))
     counts = assigned.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("page_count"), F.count_distinct("fetch_id").alias("fetch_count")

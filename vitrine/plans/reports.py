@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import char_length, digits_only, wall_time_date
 from vitrine.operators.constraints import line_rules
 from vitrine.schemas import ORDER_ARRIVAL, ORDER_COLUMNS
-from vitrine.sources.pages import distinct_pages, total_pages, with_envelope
+from vitrine.sources.pages import distinct_pages, page_keys, total_pages, with_envelope
 
 WINDOW = ["batch_start", "batch_end"]
 
@@ -108,7 +108,7 @@ def union_batches(pages: DataFrame, summary: DataFrame) -> DataFrame:
     several fetches of a batch counts once, with the line count of its first
     occurrence.
     """
-    page_counts = distinct_pages(pages).groupBy(*WINDOW).agg(
+    page_counts = page_keys(pages).groupBy(*WINDOW).agg(
         F.count_distinct("fetch_id").alias("fetch_count"),
         F.count(F.lit(1)).alias("page_count"),
     )
@@ -135,7 +135,7 @@ def late_paid_orders(pages: DataFrame, summary: DataFrame) -> DataFrame:
     A fetch's time is its earliest page receipt; a window's first fetch is its
     earliest (ties to the smaller fetch_id).
     """
-    fetch_time = distinct_pages(pages).groupBy(*WINDOW, "fetch_id").agg(
+    fetch_time = page_keys(pages).groupBy(*WINDOW, "fetch_id").agg(
         F.min("fetched_at").alias("fetch_at")
     )
     first = fetch_time.groupBy(*WINDOW).agg(

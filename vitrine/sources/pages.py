@@ -35,6 +35,14 @@ def _parse(body: Column) -> Column:
     )
 
 
+def page_keys(pages: DataFrame) -> DataFrame:
+    """One row per landed (fetch_id, page_no) with its window and receipt time.
+
+    Body-free, so counting pages never shuffles page bodies.
+    """
+    return pages.select("fetch_id", "page_no", "batch_start", "batch_end", "fetched_at").distinct()
+
+
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Parse each body once; add ``valid``, ``meta`` and ``data`` (the orders).
 
