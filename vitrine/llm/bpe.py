@@ -34,7 +34,7 @@ from vitrine.llm.tokens import CHUNK
 # The vocabulary's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 64
-CHARS_PER_GROUP = 24_000_000
+CHARS_PER_GROUP = 10_000_000
 BUCKETS = 1 << 17
 
 
