@@ -15,6 +15,7 @@ end token; repeated rows are packed once each; a null ``doc_id`` stays null.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -29,7 +30,7 @@ from vitrine.llm.store import stored
 from vitrine.llm.tokens import CHUNK
 
 DOCS_AT_ONCE = 512
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_200_000
 FAN_IN = 64
 TASK_BITS = 40  # a sequence's number is its task's, then its own within the task
 PIECE = "doc_id long, piece int, start long, token_ids array<int>, length int, bin long, offset int"
@@ -59,6 +60,15 @@ class BestFit:
         return chosen, self.capacity - room
 
 
+@functools.cache
+def worker_tokenizer(path: str):
+    """A worker's tokenizer and the chunks it has encoded, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path), {}
+
+
 def tokenise(texts: list[str], tokenizer, cache: dict[str, bytes]) -> list[np.ndarray]:
     """Token ids of each text, encoding each distinct chunk of text once."""
     chunks = [CHUNK.findall(t) for t in texts]
@@ -75,10 +85,7 @@ def pack_locally(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Pieces of all documents, best-fitted within each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
-
-        tokenizer, cache = Tokenizer.from_file(tokenizer_path), {}
+        tokenizer, cache = worker_tokenizer(tokenizer_path)
         fit = BestFit(capacity, TaskContext.get().partitionId() << TASK_BITS)
         for batch in batches:
             for first in range(0, batch.num_rows, DOCS_AT_ONCE):
