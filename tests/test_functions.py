@@ -54,3 +54,8 @@ def test_wall_time_in_source_zone(spark):
 def test_strip_removes_tabs_and_no_break_spaces(spark):
     df = spark.createDataFrame([("\t 2 AB1  ",), ("  ",), (None,), ("a b",)], "s string")
     assert [r[0] for r in df.select(strip(F.col("s"))).collect()] == ["2 AB1", "", None, "a b"]
+
+
+def test_amounts_are_plain_decimals(spark):
+    rows = spark.createDataFrame([("1.5E3",), ("5\n",), ("1.23456789E7",), ("7",)], "a string")
+    assert [str(r[0]) for r in rows.select(parse_amount(rows["a"])).collect()] == ["None", "None", "12345678.90", "7.00"]

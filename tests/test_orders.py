@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tests.pages_fixture import body, order, page, pages_df
 from vitrine.operators import orders as ops
+from vitrine.plans.reports import fetch_completeness
 from vitrine.sources.pages import decode_pages
 
 W = ("2024-03-04", "2024-03-10")
@@ -82,3 +83,19 @@ def test_first_order_occurrence(spark):
     lines = ops.order_lines(decode_pages(pages_df(spark, rows)).orders)
     got = sorted((r.order_id, r.fetch_id) for r in ops.first_order_occurrence(lines).collect())
     assert got == [(1, 1), (2, 1), (3, 7)]
+
+
+def test_only_whole_json_bodies_are_valid(spark):
+    good = body([order(1)])
+    texts = [good, f" {good}\n", "", "  ", f"{good} x", good + good, good.replace('"', "'"), good[:-9], "[]"]
+    rows = [page(i, "2024-03-04", "2024-03-10", 1, "2024-03-11 08:00:00", t) for i, t in enumerate(texts)]
+    decoded = decode_pages(pages_df(spark, rows))
+    assert sorted(r["fetch_id"] for r in decoded.quarantine.collect()) == [2, 3, 4, 5, 6, 7]
+    assert sorted(r["fetch_id"] for r in decoded.orders.collect()) == [0, 1]
+
+
+def test_total_pages_from_any_readable_page(spark):
+    pages = [(1, "{cut", 1), (1, body([order(2)], 2), 2), (2, body([order(3)], 2), 1)]
+    rows = [page(f, "2024-03-04", "2024-03-10", n, "2024-03-11 08:00:00", t) for f, t, n in pages]
+    found = {r["fetch_id"]: (r["complete"], r["all_landed"]) for r in fetch_completeness(pages_df(spark, rows)).collect()}
+    assert found == {1: (False, True), 2: (False, False)}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from tests.pages_fixture import body, order, page, pages_df
 from vitrine.plans import jobs, staging
 from vitrine.plans.catalog import load_catalog
 from vitrine.plans.resume import BackfillRun, final_orders, run_backfill, write_windows
@@ -110,3 +113,27 @@ def test_decode_stream_restart(spark, sf0001):
     pages.filter(F.col("_y") == years[0]).drop("_y").coalesce(1).write.parquet(f"{landing}/late")
     streams.decode_stream(spark, landing, out, ckpt).awaitTermination()
     assert rows_of(streams.decoded_orders(spark, out)) == rows_of(jobs.decode_order_pages(spark, sf0001))
+
+
+def test_csv_scan_refuses_another_column_order(spark, tmp_path):
+    for name, text in (("a", "name,email,cpf,phone\nUm,um@example.com,1,2\n"), ("b", "cpf,name,email,phone\n1,Um,um@example.com,2\n")):
+        folder = tmp_path / f"batch_start=2024-03-0{1 + (name == 'b')}" / "batch_end=2024-03-10"
+        folder.mkdir(parents=True)
+        (folder / f"{name}.csv").write_text(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        staged.customer_csv_scan(spark, str(tmp_path)).rows.collect()
+
+
+def test_stream_survives_an_empty_first_load(spark, tmp_path):
+    good = page(2, "2024-03-04", "2024-03-10", 2, "2024-03-12 08:00:00", body([order(9)], 2))
+    loads = [[page(1, "2024-03-04", "2024-03-10", 1, "2024-03-11 08:00:00", body([], 1))],
+             [page(2, "2024-03-04", "2024-03-10", 1, "2024-03-12 08:00:00", "{cut"), good]]
+    customers = spark.createDataFrame([], "id long, name string, email string, cpf string, phone string")
+    kits = spark.createDataFrame([("K1", "Kit one")], "sku string, name string")
+    orders = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "warehouse_lines.parquet")).limit(0)
+    for rows in loads:
+        pages_df(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        query = streams.warehouse_stream(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at"), customers, orders, kits)
+        query.awaitTermination()
+    assert [r["order_id"] for r in streams.appended_lines(spark, str(tmp_path / "out")).collect()] == [9]

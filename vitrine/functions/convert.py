@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal with '.' as separator.  The exponent form only appears when
-# the API sent a JSON number that the JSON reader renders in scientific
-# notation (for example 1.23456789E7).
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-INT_TEXT = r"^-?[0-9]+$"
+# A plain decimal with '.' as separator, or the scientific form in which the
+# JSON reader renders numbers from 10 million on or below a thousandth (for
+# example 1.23456789E7); no other exponents are amounts.
+AMOUNT_TEXT = r"\A-?([0-9]+(\.[0-9]+)?|[1-9]\.[0-9]+E([7-9]|[1-9][0-9]+|-[4-9]|-[1-9][0-9]+))\z"
+INT_TEXT = r"\A-?[0-9]+\z"
 # Largest absolute value of DECIMAL(10,2).
 MAX_AMOUNT = "99999999.99"
 # Layout of the API's wall-clock times, with the zone appended before parsing.

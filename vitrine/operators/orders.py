@@ -266,7 +266,9 @@ def first_order_occurrence(
     Lines without an order number are all kept: there is nothing to repeat.
     """
     occ = F.struct(*occurrence)
-    first = F.min(occ).over(Window.partitionBy(*within, "order_id"))
+    # Lines without a number are spread out instead of meeting in one task.
+    spread = F.when(F.col("order_id").isNull(), F.xxhash64(*occurrence))
+    first = F.min(occ).over(Window.partitionBy(*within, "order_id", spread))
     return (
         lines.withColumn("_first", first)
         .filter(F.col("order_id").isNull() | (F.col("_first") == occ))

@@ -679,7 +679,8 @@ def table_sink(spark: SparkSession, root: str) -> DataFrame:
         "sku", "name", "batch_start"
     )
     written = {
-        "customers": load.touched_customers,
+        # Customers that were stored before are updated, not added.
+        "customers": load.touched_customers.join(tables.customers(spark, root).select("cpf"), "cpf", "left_anti"),
         "kits": placeholders,
         "orders": load.appended.select(*ORDERS_WITH_BATCH),
     }
@@ -709,6 +710,7 @@ def backfill_windows(
     last = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
     windows = window_plan(spark, first, last, days)
     pages = page_keys(tables.pages(spark, root)).select("batch_start", "batch_end", "fetch_id")
+    pages = pages.where(F.col("batch_end") <= F.lit(last).cast("date"))
     assigned = pages.withColumn("window_start", window_of(F.col("batch_start"), first, days))
     counts = assigned.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("page_count"), F.count_distinct("fetch_id").alias("fetch_count")

@@ -12,31 +12,34 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import char_length, digits_only, wall_time_date
 from vitrine.operators.constraints import line_rules
-from vitrine.schemas import ORDER_ARRIVAL, ORDER_COLUMNS
-from vitrine.sources.pages import distinct_pages, page_keys, total_pages, with_envelope
+from vitrine.schemas import ORDER_ARRIVAL, ORDER_COLUMNS, PAGE_COLUMNS
+from vitrine.sources.pages import page_keys, total_pages, with_envelope
 
 WINDOW = ["batch_start", "batch_end"]
 
 
 def _page_status(pages: DataFrame) -> DataFrame:
-    """Per distinct page: keys, window, receipt time, validity and page 1's total."""
-    parsed = with_envelope(distinct_pages(pages))
-    return parsed.select(
+    """Per distinct page: keys, window, receipt time, validity and the total it names.
+
+    Copies are dropped after the parse, so no bodies are shuffled.
+    """
+    return with_envelope(pages.select(*PAGE_COLUMNS)).select(
         "fetch_id",
         "page_no",
         "batch_start",
         "batch_end",
         "fetched_at",
         "valid",
-        F.when((F.col("page_no") == 1) & F.col("valid"), total_pages(F.col("meta"))).alias("_total"),
-    )
+        F.when(F.col("valid"), total_pages(F.col("meta"))).alias("_total"),
+    ).distinct()
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """One row per fetch: window, total_pages, pages present and invalid, complete.
 
     ``complete`` needs pages 1..total_pages present and valid JSON;
-    ``all_landed`` only needs them present.
+    ``all_landed`` only needs them present, and takes their number from any
+    page that can be read where the first one can't.
 
     Two aggregations and a join on the (small) per-fetch totals; no window
     over a fetch's pages, so a fetch holding a large share of the pages is
@@ -44,13 +47,14 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     """
     status = _page_status(pages)
     totals = status.groupBy("fetch_id").agg(
-        F.max("_total").alias("total_pages"),
+        F.max(F.when(F.col("page_no") == 1, F.col("_total"))).alias("total_pages"),
+        F.max("_total").alias("_any_total"),
         F.min("batch_start").alias("batch_start"),
         F.min("batch_end").alias("batch_end"),
     )
     counted = (
         status.select("fetch_id", "page_no", "valid")
-        .join(totals.select("fetch_id", "total_pages"), "fetch_id")
+        .join(totals.select("fetch_id", "total_pages", "_any_total"), "fetch_id")
         .groupBy("fetch_id")
         .agg(
             F.count(F.lit(1)).alias("pages_present"),
@@ -58,7 +62,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
             F.count_if(
                 F.col("valid") & F.col("page_no").between(F.lit(1), F.col("total_pages"))
             ).alias("_good"),
-            F.count_if(F.col("page_no").between(F.lit(1), F.col("total_pages"))).alias("_landed"),
+            F.count_if(F.col("page_no").between(F.lit(1), F.col("_any_total"))).alias("_landed"),
         )
     )
     return totals.join(counted, "fetch_id").select(
@@ -69,7 +73,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
         F.col("pages_present").cast("int").alias("pages_present"),
         F.col("pages_invalid").cast("int").alias("pages_invalid"),
         (F.col("total_pages").isNotNull() & (F.col("_good") == F.col("total_pages"))).alias("complete"),
-        (F.col("total_pages").isNotNull() & (F.col("_landed") == F.col("total_pages"))).alias("all_landed"),
+        F.coalesce(F.col("_landed") == F.col("_any_total"), F.lit(False)).alias("all_landed"),
     )
 
 

@@ -31,7 +31,11 @@ def _parse(body: Column) -> Column:
     return F.from_json(
         body,
         schemas.PAGE_BODY,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": "_corrupt_record",
+            "allowSingleQuotes": "false",
+        },
     )
 
 
@@ -46,14 +50,18 @@ def page_keys(pages: DataFrame) -> DataFrame:
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Parse each body once; add ``valid``, ``meta`` and ``data`` (the orders).
 
-    ``valid`` is true when the body is JSON.  The reader flags a record when it
+    ``valid`` is true when the whole body is one JSON value.  The reader flags a record when it
     is malformed or when some value has an unexpected shape; only for those
     few flagged rows is the body parsed a second time to tell the two apart.
     ``data`` of an invalid body is dropped, even where the reader recovered
     part of it.
     """
     flagged = F.col("_env._corrupt_record").isNotNull()
-    valid = F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(True)
+    # As the one element of an array, a body can't be blank or have text after it.
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    valid = F.coalesce(one_value, F.lit(False)) & F.when(
+        flagged, F.try_parse_json(F.col("body")).isNotNull()
+    ).otherwise(True)
     return pages.withColumn("_env", _parse(F.col("body"))).select(
         *[F.col(c) for c in pages.columns],
         valid.alias("valid"),

@@ -50,6 +50,9 @@ READ_OPTIONS = {
     "nullValue": "",
     "emptyValue": EMPTY_MARK,
     "inferSchema": "false",
+    # A file whose header has other names or another order fails the scan
+    # instead of being read by position.
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -93,12 +96,12 @@ def _convert(name: str, dtype: T.DataType) -> Column:
     c = F.col(name)
     if isinstance(dtype, T.DecimalType):
         return F.when(
-            c.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), c.try_cast(dtype)
+            c.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), c.try_cast(dtype)
         )
     if isinstance(dtype, T.IntegerType):
         return parse_int(c)
     if isinstance(dtype, T.LongType):
-        return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))
+        return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("long"))
     if isinstance(dtype, T.TimestampType):
         return F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
     return c
