@@ -12,6 +12,7 @@ from tests.conftest import rows_of
 from tests.pages_fixture import body, order, page, pages_df
 from vitrine.plans import jobs, staging
 from vitrine.plans.catalog import load_catalog
+from vitrine.plans.orders import load_orders
 from vitrine.plans.resume import BackfillRun, final_orders, run_backfill, write_windows
 from vitrine.schemas import STAGED_LINE_COLUMNS
 from vitrine.sources import staged, tables
@@ -137,3 +138,23 @@ def test_stream_survives_an_empty_first_load(spark, tmp_path):
             spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at"), customers, orders, kits)
         query.awaitTermination()
     assert [r["order_id"] for r in streams.appended_lines(spark, str(tmp_path / "out")).collect()] == [9]
+
+
+def test_stream_loads_lines_whose_customer_becomes_valid_later(spark, tmp_path):
+    # Made-up orders of one tax id: the first has no e-mail, so its customer is not valid yet.
+    loads = [page(1, "2024-03-04", "2024-03-10", 1, "2024-03-11 08:00:00", body([order(8, email=None), order(7, cpf="2", email=None)])),
+             page(2, "2024-03-11", "2024-03-17", 1, "2024-03-18 08:00:00", body([order(10, cpf="3")])),
+             page(3, "2024-03-18", "2024-03-24", 1, "2024-03-25 08:00:00", body([order(9)]))]
+    customers = spark.createDataFrame([], "id long, name string, email string, cpf string, phone string")
+    kits = spark.createDataFrame([("K1", "Kit one")], "sku string, name string")
+    orders = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "warehouse_lines.parquet")).limit(0)
+    for row in loads:
+        pages_df(spark, [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        streams.warehouse_stream(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at"), customers, orders, kits).awaitTermination()
+    lines = streams.appended_lines(spark, str(tmp_path / "out"))
+    whole = load_orders(pages_df(spark, loads), customers, orders, kits).appended
+    columns = [c for c in lines.columns if c not in ("id", "customer_id")]
+    assert rows_of(lines.select("order_id")) == [(10,), (8,), (9,)]
+    assert rows_of(lines.select(*columns)) == rows_of(whole.select(*columns))
+    assert lines.select("id").distinct().count() == 3

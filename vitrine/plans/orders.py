@@ -88,6 +88,7 @@ def load_orders(
     orders: DataFrame,
     kits: DataFrame,
     source_tz: str = "UTC",
+    waiting: DataFrame | None = None,
 ) -> OrderLoad:
     """Load every page given: upsert contacts, add placeholder kits, append lines.
 
@@ -95,10 +96,13 @@ def load_orders(
     against the resulting table.  Lines failing a column rule (a missing
     customer id included) are quarantined; of the rest, an order already
     stored or met earlier in arrival order is skipped whole.  Appended ids
-    continue the table's, dense in arrival order.
+    continue the table's, dense in arrival order.  ``waiting`` are prepared
+    lines of earlier loads that lacked only their customer; they are tried again.
     """
     lines, rejected_pages = prepare_lines(pages, source_tz)
     upsert = upsert_feed_customers(lines, customers)
+    if waiting is not None:
+        lines = lines.unionByName(waiting)
     # The next customers table feeds the key lookup and the write: pin it once.
     customers_next = upsert.table.checkpoint(eager=True)
     loaded = load_lines(lines, customers_next, orders, kits)
