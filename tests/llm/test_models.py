@@ -66,3 +66,11 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     unseen = [r for r in rows if r["held_out"] and r["doc_id"] < 300]
     assert sum(r["score"] for r in unseen) > 0.8 * sum(r["base_score"] for r in unseen)
     assert score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_language_model_learns_what_follows_rare_words(spark):
+    # Made-up pairs: each of 2,000 first words, all ending alike, has a second word of its own.
+    texts = [" ".join(f"a{k}x b{k}x" for k in random.Random(i).sample(range(2000), 100)) for i in range(400)]
+    rows = [r for r in score_texts(documents(spark, texts)).collect() if r["held_out"]]
+    # Half of the words are certain, so a text costs little more than half of its word frequencies.
+    assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)

@@ -1,18 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Every token is predicted from the one before it.  Frequent words are classes
-of their own and all others share a class by their last letter.  Each class
-has a restaurant for what follows it, and all these restaurants order from one
-shared parent.  Gibbs sweeps seat the customers (the training tokens) anew,
-given the parent's menu; each table sends one customer to the parent.  The
-predictive probabilities are averaged over the sweeps after the first ones.
-Within a shared class, words follow a Pitman-Yor process with a diffuse base:
-each word has one table, and a word never seen gets the mass of a new table.
-
-The classes are bounded, so restaurants are small whatever the corpus.  Word
-counts are not: counts of words above one in ``2**20`` tokens, of which there
-can be no more than ``2**20``, go to every task, and all others are joined.
-No joined word is frequent, so that join has no hot keys.
+Every token is predicted from the word before it.  Each word of the training
+texts has a restaurant for what follows it, so the model grows with the corpus,
+and all these restaurants order from one shared parent, whose own base gives
+every word, and one more for all unseen ones, the same share.  Each table sends
+one customer to the parent.  Gibbs sweeps draw how many tables each dish has,
+and the predictive probabilities are averaged over the sweeps after the first.
+
+Given a gamma variable for each restaurant, the tables of its dishes do not
+depend on each other.  Rows are therefore (context, word) pairs and not whole
+restaurants, and a frequent context is spread over many tasks.  A dish with
+one customer has one table, so only pairs met again take part in the sweeps.
 
 Words are told apart by 64-bit hashes.  Defined results for odd rows: a null
 text counts as empty and has just its end; repeated rows are scored each; a
@@ -21,9 +19,9 @@ row without a ``doc_id`` belongs to the training part.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +32,10 @@ from pyspark.sql import functions as F
 from vitrine.llm.store import stored
 
 END = b"\n"  # no word holds a blank
-FREQUENT = 1 << 20
-OWN_CLASS = 512
-ENDINGS = 64
 DISCOUNT, STRENGTH = 0.75, 1.0
 CACHED_WORDS = 400_000
-COUNTED_WORDS = 400_000
+TEXTS_AT_ONCE = 256
+EXACT = 256  # dishes with more customers are seated in groups
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -52,160 +48,166 @@ def word_hash(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, ending, n) of all words in ``texts`` (text as binary)."""
+class Hashes(dict):
+    """Hash of each word, kept for the words met last."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            columns = [list(map(word_hash, counts)), [w[-1] % ENDINGS for w in counts], list(counts.values())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["word", "ending", "n"]
-            )
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        found = self[word] = word_hash(word)
+        return found
 
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                if len(counts) > COUNTED_WORDS:
-                    yield flush()
-        yield flush()
 
-    counted = texts.mapInArrow(run, "word long, ending int, n long")
-    return stored(counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
+def mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """One well-mixed 64-bit number for each row of ``parts``."""
+    out = np.zeros(1, np.uint64)
+    for part in parts:
+        out = (out ^ np.asarray(part).astype(np.uint64)) + np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ (out >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        out = (out ^ (out >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        out ^= out >> np.uint64(31)
+    return out
 
 
-@dataclass
-class Vocabulary:
-    """What every task knows: frequent words, their counts and classes."""
+def uniform(*parts: np.ndarray | int) -> np.ndarray:
+    """Random numbers between 0 and 1 that depend on ``parts`` alone."""
+    return ((mixed(*parts) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
-    words: np.ndarray  # hashes
-    counts: np.ndarray
-    classes: np.ndarray  # of frequent words; the last ENDINGS classes are shared
-    n_classes: int
-    tokens: int
-    distinct: int
 
-    def slots(self) -> dict[bytes, int]:
-        return Slots(self)
+def successions(texts: list[bytes | None], hashes: Hashes, apart: bool) -> tuple[np.ndarray, ...]:
+    """(text, context, word, n) of the distinct pairs, in each text or in all."""
+    words = [words_of(t) for t in texts]
+    lengths = [len(w) for w in words]
+    word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
+    # Texts follow each other's ends, as every text starts after one.
+    context = np.concatenate([[hashes[END]], word[:-1]])
+    text = np.repeat(np.arange(len(texts)), lengths)
+    _, at, n = np.unique(mixed(context, word, text * apart), return_index=True, return_counts=True)
+    return text[at], context[at], word[at], n
 
-    def classes_of(self, slots: np.ndarray) -> np.ndarray:
-        return np.where(slots >= 0, self.classes[slots], self.n_classes + slots)
 
+def count_successions(texts: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows each other one."""
 
-class Slots(dict):
-    """Place of each word among the frequent ones, or minus its class from the end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                found = successions(batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist(), hashes, False)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[1:]], ["context", "word", "n"])
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.frequent = dict(zip(vocabulary.words.tolist(), range(len(vocabulary.words))))
+    counted = texts.mapInArrow(run, "context long, word long, n long")
+    return stored(counted.groupBy("context", "word").agg(F.sum("n").alias("n")), "successions")
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.frequent.get(word_hash(word), -1 - word[-1] % ENDINGS)
-        return found
 
+@cache
+def log_seatings() -> np.ndarray:
+    """Log weight of all ways to seat n customers at t tables, for n up to EXACT."""
+    out = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    out[0, 0] = 0
+    for n in range(1, EXACT + 1):
+        t = np.arange(1, n + 1)
+        joined = np.log(np.maximum(n - 1 - DISCOUNT * t, 1e-300)) + out[n - 1, 1 : n + 1]
+        out[n, 1 : n + 1] = np.logaddexp(out[n - 1, :n], joined)
+    return out
 
-def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_end = F.col("word") == word_hash(END)
-    rows = (
-        counts.where((F.col("n") * FREQUENT >= total[0]) | is_end)
-        .select("word", "n", "ending", ((F.col("n") * OWN_CLASS >= total[0]) | is_end).alias("own"))
-        .toPandas()
-        .sort_values(["own", "word"], ascending=[False, True])
-    )
-    own = int(rows["own"].sum())
-    n_classes = own + ENDINGS
-    classes = np.where(rows["own"], np.arange(len(rows)), n_classes - 1 - rows["ending"]).astype(np.int64)
-    # One more entry keeps lookups valid when nothing was counted.
-    return Vocabulary(rows["word"].to_numpy(), rows["n"].to_numpy(), np.append(classes, 0), n_classes, *map(int, total))
 
+def draw_tables(customers: np.ndarray, weight: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Number of tables of each dish, given the weight of opening one.
 
-def count_successions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(context, class, n): how often each class follows each other one."""
-    size = vocabulary.n_classes
-    end = word_hash(END)
+    Up to ``EXACT`` customers it is drawn from its distribution given all other
+    dishes.  More come in groups of an eighth of those seated, within which the
+    odds hardly change.
+    """
+    tables = np.ones(len(customers), np.int64)
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, rows in zip(sizes.tolist(), np.split(order, starts[1:])):
+        if 1 < n <= EXACT:
+            odds = log_seatings()[n, 1 : n + 1] + np.log(weight[rows, None]) * np.arange(1, n + 1)
+            odds = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
+            tables[rows] = 1 + (odds < chance[rows, None] * odds[:, -1:]).sum(axis=1)
+    for row in np.flatnonzero(customers > EXACT):
+        rng, seated, own = np.random.default_rng(int(chance[row] * (1 << 53))), 1, 1
+        while seated < customers[row]:
+            group = min(customers[row] - seated, max(1, seated // 8))
+            own += rng.binomial(group, weight[row] / (weight[row] + seated - DISCOUNT * own))
+            seated += group
+        tables[row] = own
+    return tables
+
+
+def draw_openness(tables: np.ndarray, *key: np.ndarray | int) -> np.ndarray:
+    """Gamma variable of each restaurant, given its tables, times the discount."""
+    shape = STRENGTH / DISCOUNT + tables - 1 / 3
+    out, left, trial = np.zeros(len(tables)), np.arange(len(tables)), 0
+    while len(left):
+        a, b, c = (uniform(*(k[left] if isinstance(k, np.ndarray) else k for k in key), trial, i) for i in range(3))
+        normal, size = np.sqrt(-2 * np.log(a)) * np.cos(2 * np.pi * b), shape[left]
+        cube = np.maximum(1 + normal / np.sqrt(9 * size), 1e-100) ** 3
+        good = np.log(c) < normal**2 / 2 + size * (1 - cube + np.log(np.maximum(cube, 1e-300)))
+        out[left[good]] = DISCOUNT * (size * cube)[good]
+        left, trial = left[~good], trial + 1
+    return out
+
+
+def with_tables(rows: DataFrame, *key: int) -> DataFrame:
+    """``rows`` (context, word, n, kept, tables of the context, menu) with each dish's tables drawn anew."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, counts = vocabulary.slots(), np.zeros(size * size, np.int64)
-        first = vocabulary.classes[slots.frequent.get(end, -1)]
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                texts = batch.column(0).slice(start, 256).to_pylist()
-                words = [w for t in texts for w in words_of(t)]
-                classes = vocabulary.classes_of(np.fromiter(map(slots.__getitem__, words), np.int64, len(words)))
-                # Texts follow each other's ends, as every text starts after one.
-                counts += np.bincount(np.concatenate([[first], classes[:-1]]) * size + classes, minlength=size * size)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((found // size).astype(np.int32)), pa.array((found % size).astype(np.int32)), pa.array(counts[found])],
-            ["context", "class", "n"],
-        )
-
-    counted = texts.mapInArrow(run, "context int, class int, n long")
-    return counted.groupBy("context", "class").agg(F.sum("n").alias("n"))
-
-
-def seat(customers: np.ndarray, menu: np.ndarray, tables: int, rng: np.random.Generator) -> np.ndarray:
-    """Seat one restaurant's customers anew; returns the tables of each dish.
-
-    ``menu`` is the parent's probability of each dish and ``tables`` how many
-    the restaurant had.  After the first few, customers come in groups of an
-    eighth of those seated, within which the odds hardly change.
+            context, word, n, kept, seated, menu = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            drawn = draw_tables(n, draw_openness(seated, context, *key) * menu, uniform(context, word, *key))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (context, word, n, kept, drawn)], ["context", "word", "n", "kept", "drawn"]
+            )
+
+    columns = rows.select("context", "word", "n", "kept", "tables", "menu")
+    return columns.mapInArrow(run, "context long, word long, n long, kept long, drawn long")
+
+
+def sample_restaurants(pairs: DataFrame, sweeps: int, burn_in: int, seed: int) -> tuple[DataFrame, ...]:
+    """Pairs, contexts and words with what the sweeps after ``burn_in`` found.
+
+    Pairs have ``kept``, the sum of their tables.  Contexts have ``backoffs``,
+    the share that each sweep leaves to the parent, and words have ``menus``,
+    their probability there.  The last result is that of an unseen word.
     """
-    seated, own = np.zeros(len(customers)), np.zeros(len(customers))
-    while (left := customers - seated).any():
-        group = np.minimum(left, np.maximum(1, seated // 8))
-        new = (STRENGTH + DISCOUNT * np.maximum(tables, own)) * menu
-        share = new / np.maximum(new + seated - DISCOUNT * own, 1e-300)
-        own += rng.binomial(group.astype(np.int64), np.where(seated == 0, 1.0, np.clip(share, 0, 1)))
-        seated += group
-    return own
-
-
-def predict(customers: np.ndarray, own: np.ndarray, menu: np.ndarray) -> np.ndarray:
-    """Probability of each dish for the next customer."""
-    new = STRENGTH + DISCOUNT * own.sum()
-    return (customers - DISCOUNT * own + new * menu) / (STRENGTH + customers.sum())
-
-
-def sample_restaurants(successions: DataFrame, size: int, sweeps: int, burn_in: int, seed: int) -> np.ndarray:
-    """Averaged probability of each class after each other one."""
-    restaurants = stored(
-        successions.groupBy("context").agg(
-            F.collect_list(F.struct("class", "n")).alias("dishes")
-        ), "restaurants",
-    )
-    parts = restaurants.sparkSession.sparkContext.defaultParallelism
-    rng = np.random.default_rng(seed)
-    root = np.full(size, 1 / size)
-    tables, customers, total = np.zeros((size, size)), np.zeros((size, size)), np.zeros((size, size))
+
+    def side(name: str) -> DataFrame:
+        return stored(pairs.groupBy(name).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")), name)
+
+    contexts, words = side("context"), side("word")
+    flat = 1 / (words.count() + 1)
+    contexts = contexts.select("*", F.lit(0).cast("long").alias("tables"), F.array().cast("array<double>").alias("backoffs"))
+    words = words.select("*", F.lit(flat).alias("menu"), F.array().cast("array<double>").alias("menus"))
+    seats = pairs.where("n > 1").withColumn("kept", F.lit(0).cast("long"))
+    root_tables, unseen = 0, []
     for sweep in range(sweeps):
-        before = tables.sum(axis=1)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for context, dishes in zip(*(c.to_pylist() for c in batch.columns)):
-                    dish, n = np.array([[d["class"], d["n"]] for d in dishes]).T
-                    own = seat(n, root[dish], before[context], np.random.default_rng([seed, sweep, context]))
-                    rows = [np.full(len(dish), context), dish, n, own.astype(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["context", "class", "n", "tables"])
-
-        # At most one row for each pair of classes.
-        seats = restaurants.repartition(parts, "context").mapInArrow(
-            run, "context long, class long, n long, tables long").toPandas()
-        tables[:] = 0
-        tables[seats["context"], seats["class"]] = seats["tables"]
-        customers[seats["context"], seats["class"]] = seats["n"]
-        ordered = tables.sum(axis=0)
-        flat = np.full(size, 1 / size)
-        root = predict(ordered, seat(ordered, flat, 0, rng), flat)
-        if sweep >= burn_in:
-            new = STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)
-            total += (customers - DISCOUNT * tables + new * root) / (STRENGTH + customers.sum(axis=1, keepdims=True))
-    return total / (sweeps - burn_in)
+        keep = sweep >= burn_in
+        rows = seats.join(contexts.select("context", "tables"), "context").join(words.select("word", "menu"), "word")
+        drawn = stored(with_tables(rows, seed, sweep), "seats")
+        seats = drawn.select("context", "word", "n", (F.col("kept") + F.col("drawn") * int(keep)).alias("kept"))
+
+        tables = F.col("once") + F.coalesce("drawn", F.lit(0))
+        backoff = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+        contexts = contexts.join(drawn.groupBy("context").agg(F.sum("drawn").alias("drawn")), "context", "left").select(
+            "context", "n", "once", tables.alias("tables"), "backoffs")
+        contexts = stored(contexts.withColumn("backoffs", F.concat("backoffs", F.array(backoff)) if keep else F.col("backoffs")), "contexts")
+
+        # The parent's customers are the tables of all restaurants.
+        ordered = words.join(drawn.groupBy("word").agg(F.sum("drawn").alias("drawn")), "word", "left").select(
+            F.lit(0).cast("long").alias("context"), "word", tables.alias("n"), F.lit(0).cast("long").alias("kept"),
+            F.lit(root_tables).cast("long").alias("tables"), F.lit(flat).alias("menu"))
+        root = stored(with_tables(ordered, seed, sweep, 1), "parent").select("word", F.col("n").alias("ordered"), "drawn")
+        customers, root_tables = (x or 0 for x in root.agg(F.sum("ordered"), F.sum("drawn")).first())
+        new = (STRENGTH + DISCOUNT * root_tables) * flat
+        menu = (F.col("ordered") - DISCOUNT * F.col("drawn") + new) / (STRENGTH + customers)
+        words = words.drop("menu").join(root, "word").select("word", "n", "once", menu.alias("menu"), "menus")
+        words = stored(words.withColumn("menus", F.concat("menus", F.array("menu")) if keep else F.col("menus")), "words")
+        unseen += [new / (STRENGTH + customers)] * keep
+    once = pairs.where("n = 1").withColumn("kept", F.lit(sweeps - burn_in).cast("long"))
+    return seats.unionByName(once), contexts, words, unseen
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -213,6 +215,24 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
+def text_successions(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, held_out, context, word, times) of the distinct pairs of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                text, context, word, n = successions(part.column(3).to_pylist(), hashes, True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(i).take(pa.array(text)) for i in range(3)), *map(pa.array, (context, word, n))],
+                    ["row", "doc_id", "held_out", "context", "word", "times"],
+                )
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
+    return rows.mapInArrow(run, "row long, doc_id long, held_out boolean, context long, word long, times long")
+
+
 def score_texts(docs: DataFrame, sweeps: int = 6, burn_in: int = 2, seed: int = 0) -> DataFrame:
     """Log10 probabilities of every row of ``docs``, learned from those not held out.
 
@@ -222,70 +242,39 @@ def score_texts(docs: DataFrame, sweeps: int = 6, burn_in: int = 2, seed: int =
     docs = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), is_held_out(F.col("doc_id")).alias("held_out")
     )
-    training = docs.where(~F.col("held_out")).select("text")
-    counts = count_words(training)
-    vocabulary = vocabulary_of(counts)
-    size, tokens = vocabulary.n_classes, vocabulary.tokens
-    log_next = np.log10(
-        np.maximum(sample_restaurants(count_successions(training, vocabulary), size, sweeps, burn_in, seed), 1e-300)
-    ).astype(np.float32)
-
-    # Shared classes: how many tokens and distinct words each holds.
-    is_own = (F.col("n") * OWN_CLASS >= tokens) | (F.col("word") == word_hash(END))
-    shared = counts.where(~is_own).groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-    in_class, words_in_class = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for ending, n, words in shared:
-        in_class[ending], words_in_class[ending] = n, words
-    log_new = np.log10(STRENGTH + DISCOUNT * words_in_class)
-    log_class = np.log10(STRENGTH + in_class)
-    base_new = -np.log10(tokens + vocabulary.distinct + 1)
-
-    # What each frequent word's probability within its class is, and its base score.
-    own = vocabulary.classes[:-1] < size - ENDINGS
-    ending = np.where(own, 0, size - 1 - vocabulary.classes[:-1])
-    within = np.append(np.where(own, 0, np.log10(np.maximum(vocabulary.counts - DISCOUNT, 0.1)) - log_class[ending]), 0)
-    base = np.append(np.log10(vocabulary.counts + 1) + base_new, 0)
-    end = word_hash(END)
+    pairs = count_successions(docs.where(~F.col("held_out")).select("text"))
+    seats, contexts, words, unseen = sample_restaurants(pairs, sweeps, burn_in, seed)
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    contexts = contexts.select("context", F.col("n").alias("customers"), "backoffs")
+    words = words.select("word", F.col("n").alias("count"), "menus")
+
+    # A new context leaves everything to the parent.
+    backoffs = F.coalesce("backoffs", F.array(*[F.lit(1.0)] * len(unseen)))
+    menus = F.coalesce("menus", F.array(*map(F.lit, unseen)))
+    parent = sum(F.get(backoffs, i) * F.get(menus, i) for i in range(len(unseen))) / len(unseen)
+    own = (F.col("n") - DISCOUNT * F.col("kept") / len(unseen)) / (STRENGTH + F.col("customers"))
+    seen = seats.join(contexts, "context").join(words, "word").select("context", "word", "count", F.log10(own + parent).alias("score"))
+
+    found = text_successions(docs).join(stored(seen, "scores"), ["context", "word"], "left")
+    found = stored(
+        found.groupBy("row", "doc_id", "held_out", F.when(F.col("score").isNull(), F.struct("context", "word")).alias("new")).agg(
+            *sums_of(tokens, distinct)), "text-scores")
+    new = found.where("new IS NOT NULL").select("row", "doc_id", "held_out", "new.*", F.col("n_tokens").alias("times"))
+    new = new.join(contexts, "context", "left").join(words, "word", "left").withColumn("score", F.log10(parent))
+    parts = found.where("new IS NULL").drop("new").unionByName(
+        new.groupBy("row", "doc_id", "held_out").agg(*sums_of(tokens, distinct)))
+    sums = {c: F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")}
+    return parts.groupBy("row", "doc_id", "held_out").agg(*sums.values()).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = vocabulary.slots()
-        first = vocabulary.classes[slots.frequent.get(end, -1)]
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                at = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
-                classes, rare = vocabulary.classes_of(at), np.flatnonzero(at < 0)
-                of = -1 - at[rare]
-                common = at[at >= 0]
-                score = log_next[np.concatenate([[first], classes[:-1]]), classes].sum(dtype=float)
-                rows.append((
-                    len(words), len(common), base[common].sum() + base_new * len(rare),
-                    score + within[common].sum() + (log_new - log_class)[of].sum(), [word_hash(words[i]) for i in rare],
-                ))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *columns],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
 
-    scored = docs.select("doc_id", "text", "held_out").mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    )
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    # Rare words were scored as new ones; those seen in training get the difference.
-    gains = counts.where(F.col("n") * FREQUENT < tokens).select(
-        "word",
-        F.log10(F.col("n") + 1).alias("base_score"),
-        (F.log10(F.col("n") - DISCOUNT) - F.get(F.array(*map(F.lit, log_new.tolist())), F.col("ending"))).alias("score"),
-    )
-    seen = scored.select("row", F.explode("rare").alias("word")).join(gains, "word")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return (
-        scored.drop("rare")
-        .unionByName(seen.select("row", F.lit(1).alias("n_known"), "base_score", "score"), allowMissingColumns=True)
-        .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *sums)
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+def sums_of(tokens: int, distinct: int) -> list[Column]:
+    """A text's sums over its pairs (times, count of the word, score)."""
+    count = F.coalesce("count", F.lit(0))
+    return [
+        F.sum("times").alias("n_tokens"),
+        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("times") * F.log10((count + 1) / (tokens + distinct + 1))).alias("base_score"),
+        F.sum(F.col("times") * F.col("score")).alias("score"),
+    ]
