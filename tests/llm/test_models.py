@@ -7,8 +7,10 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
-from vitrine.llm.language_model import score_texts
+from vitrine.llm.language_model import DISCOUNT, draw_tables, score_texts
 from vitrine.llm.quality import grade_documents, grades_of, select_documents, train
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -74,3 +76,16 @@ def test_language_model_learns_what_follows_rare_words(spark):
     rows = [r for r in score_texts(documents(spark, texts)).collect() if r["held_out"]]
     # Half of the words are certain, so a text costs little more than half of its word frequencies.
     assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)
+
+
+def test_tables_are_drawn_from_their_exact_distribution():
+    # Ways to seat four customers at one to four tables, by the sizes of the tables.
+    def table(size):
+        return math.prod(i - DISCOUNT for i in range(1, size))
+
+    ways = [table(4), 4 * table(3) + 3 * table(2) ** 2, 6 * table(2), 1]
+    for weight in (0.05, 0.7, 3.0):
+        odds = np.array([w * weight ** (t + 1) for t, w in enumerate(ways)])
+        chance = (np.arange(20_000) + 0.5) / 20_000
+        drawn = draw_tables(np.full(20_000, 4), np.full(20_000, weight), chance)
+        assert np.allclose(np.bincount(drawn, minlength=5)[1:] / 20_000, odds / odds.sum(), atol=1e-3)
