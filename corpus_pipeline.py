@@ -34,10 +34,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, shingle=4, max_distance=4)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows that share a ``doc_id`` are told apart by their text.
+    """
+    version = F.xxhash64("doc_id", "text")
+    known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", version.alias("version"))
+    groups = simhash_groups(known.select(F.col("version").alias("doc_id"), "text"), shingle=4, max_distance=4)
+    members = known.select("doc_id", "version").distinct().join(
+        groups.select(F.col("doc_id").alias("version"), "component_id").distinct(), "version"
+    )
+    members = stored(members, "near-copies")
+    first = stored(members.groupBy("component_id").agg(F.min("doc_id").alias("first")), "first-copies")
+    copies = members.join(first, "component_id").where(F.col("doc_id") != F.col("first")).select(F.col("version").alias("copied_version"))
+    return docs.join(copies, version == F.col("copied_version"), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 from vitrine.llm import bpe, personal_data
 from vitrine.llm.line_dedup import dedup_lines
@@ -192,3 +193,10 @@ def test_empty_tables(spark, ranks):
         bpe.encode_texts(empty, ranks),
     ):
         assert out.count() == 0
+
+
+def test_near_copies_leave_other_texts_of_the_same_id(spark):
+    texts = [prose(1, 200), prose(1, 200), prose(2, 200), prose(3, 200), prose(3, 200)]
+    docs = documents(spark, texts, ids=[1, 5, 5, None, 7])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, texts[0]), (5, texts[2]), (None, texts[3]), (7, texts[4])], key=repr)
