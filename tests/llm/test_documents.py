@@ -200,3 +200,9 @@ def test_near_copies_leave_other_texts_of_the_same_id(spark):
     docs = documents(spark, texts, ids=[1, 5, 5, None, 7])
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=repr) == sorted([(1, texts[0]), (5, texts[2]), (None, texts[3]), (7, texts[4])], key=repr)
+
+
+def test_candidates_are_whole_tokens():
+    token = "k" * 100 + "-4711"  # made up
+    found = personal_data.candidates(f"ask {token}, please", [])
+    assert [(c["value"], c["patterns"]) for c in found] == [(token, ["ask _", "_ please"])]

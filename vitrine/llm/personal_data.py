@@ -38,7 +38,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
-# An identifier has a digit and eight characters or more; its start is looked for this far back.
+# An identifier has a digit and eight characters or more; the words beside it are looked for this far away.
 DIGIT_ON = re.compile(r"[0-9]\S*")
 LOOK_BACK = 64
 MIN_CHARACTERS = 8
@@ -92,8 +92,8 @@ def candidates(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
     taken = iter([*spans, (len(text) + 1, "", 0)])
     span = next(taken)
     for m in DIGIT_ON.finditer(text):
-        before = text[max(free, m.start() - LOOK_BACK) : m.start()]
-        start = m.start() - (len(before.split()[-1]) if before and not before[-1].isspace() else 0)
+        before = text[free : m.start()]
+        start = m.start() - (len(before.rsplit(maxsplit=1)[-1]) if before and not before[-1].isspace() else 0)
         free, token = m.end(), text[start : m.end()]
         end = start + len(token.rstrip(EDGES))
         start = end - len(text[start:end].lstrip(EDGES))
