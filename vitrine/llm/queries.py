@@ -1,8 +1,8 @@
 """The operators applied to a folder of tables, one function per job.
 
 ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html) are read
-whole.
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and
+``conversations`` (conv_id, turn, role, text) are read whole.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, personal_data
 from vitrine.llm.embedding_dedup import similar_vectors
+from vitrine.llm.exact_dedup import exact_duplicates
 from vitrine.llm.inner_product import top_products
 from vitrine.llm.language_model import score_texts
 from vitrine.llm.line_dedup import dedup_lines
 from vitrine.llm.packing import pack_documents
+from vitrine.llm.prefix_trie import prefix_trie
 from vitrine.llm.quality import select_documents
 from vitrine.llm.simhash import simhash_groups
 from vitrine.llm.vectors import is_finite
@@ -134,3 +136,18 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the first one whose text is equal but for white space."""
+    return exact_duplicates(read(spark, root, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Trie of the conversations after each took over the head of the first of five.
+
+    Up to eight turns are taken over; how many depends on the conversation's id.
+    """
+    conv_id = F.col("conv_id")
+    head = F.crc32(conv_id.cast("string").cast("binary")) % 9
+    return prefix_trie(read(spark, root, "conversations"), base=conv_id - conv_id % 5, head=head, max_head=8)
