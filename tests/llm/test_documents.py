@@ -6,6 +6,8 @@ import base64
 import hashlib
 import os
 import re
+import struct
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -120,6 +122,7 @@ def test_packing_loses_no_token(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert [x for p in pieces for x in p["token_ids"]] == ids
         assert [p["length"] for p in pieces[1:]] == [256] * (len(pieces) - 1)
+        assert [p["ids_crc32"] for p in pieces] == [zlib.crc32(struct.pack(f"<{p['length']}I", *p["token_ids"])) for p in pieces]
         assert [p["start"] for p in pieces] == [sum(q["length"] for q in pieces[:n]) for n in range(len(pieces))]
     total = 0
     for places in by_sequence.values():
@@ -185,6 +188,29 @@ def test_patterns_find_new_identifiers(spark):
     assert clean[31] == texts[31] and clean[37] is None
 
 
+def test_numbers_that_a_format_refused_are_not_learned(spark):
+    # Made-up accounts: cards with valid check digits, and one number that fails it.
+    cards = ["4111111111111111", "5500005555555559", "378282246310005", "6011000990139424", "30569309025904", "5105105105105100"]
+    texts = [f"{prose(i, 5)} paid with card {c} today" for i, c in enumerate([*cards, "4111111111111112"])]
+    rows = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert [len(rows[i]) for i in range(7)] == [1] * 6 + [0]
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    menu = "Home | Imprint | Contact us"
+    texts = [f"{menu}\n{prose(i, 120)}" for i in range(40)] + [prose(3, 120).replace("\n", " "), "mail a.b@mail.example.com now", *ODD_TEXTS]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)] + [(2, 3, 0), (3, 1, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    tokenizer, packed = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), defaultdict(list)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect():
+        packed[r["doc_id"]] += r["token_ids"]
+    found = {i: tokenizer.decode(ids[:-1]) for i, ids in packed.items()}
+    assert found[0] == texts[0] and found[1] == texts[1].removeprefix(menu + "\n")
+    assert 40 not in found and found[41] == "mail [EMAIL] now"
+    assert set(found) >= set(range(40)) | {41}
+
+
 def test_empty_tables(spark, ranks):
     empty = spark.createDataFrame([], SCHEMA)
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -205,4 +231,7 @@ def test_near_copies_leave_other_texts_of_the_same_id(spark):
 def test_candidates_are_whole_tokens():
     token = "k" * 100 + "-4711"  # made up
     found = personal_data.candidates(f"ask {token}, please", [])
-    assert [(c["value"], c["patterns"]) for c in found] == [(token, ["ask _", "_ please"])]
+    assert [(c["value"], c["patterns"]) for c in found] == [(token, ["ask _ please"])]
+    far = "w" * 900
+    found = personal_data.candidates(f"to {far}   A-12345678 - {far} x", [])
+    assert found[0]["patterns"] == [f"to {far} _", f"{far} _ {far}", f"_ {far} x"]

@@ -41,6 +41,15 @@ def test_without_labels_all_documents_stay(spark):
     assert select_documents(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], LABELS)).count() == 0
 
 
+def test_labels_without_a_grade_are_left_out(spark):
+    labels = [(0, 1, 0), (1, 0, 0), (2, None, 1), (3, 1, None), (4, None, 0), (5, 3, 0), (6, 1, 2), (7, -4, 0)]
+    labels = spark.createDataFrame(labels, LABELS)
+    assert [r["grade"] for r in grades_of(labels).orderBy("doc_id").collect()] == [2, 1, 0, None, None, None, None, None]
+    docs = documents(spark, [prose(i, 9) for i in range(8)])
+    unusual = labels.select("doc_id", (labels.doc_id - 2).alias("grade"))
+    assert grade_documents(docs, train(docs, unusual)).count() == 8
+
+
 def chain(seed: int, words: int) -> str:
     """Words of which each mostly sets the next."""
     rng, word, out = random.Random(seed), 0, []

@@ -16,31 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import join_counted
 from vitrine.llm.quotient_filter import count_fingerprints, repeated_fingerprints
 from vitrine.llm.store import stored
 
-FREQUENT_SHARE = 1024  # values with more than this part of all rows are at most as many
-
 
 def normalised(text: Column) -> Column:
     """A text with every run of white space as one blank."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " ")
 
 
-def join_counted(
-    rows: DataFrame, counted: DataFrame, on: list[str], count: str, total: int, how: str = "inner"
-) -> list[DataFrame]:
-    """The join of ``rows`` with ``counted``, as two parts with different keys.
-
-    ``counted`` says how many of the ``total`` rows have each key.  The keys
-    of more than one in 1,024 rows can't be over 1,024, so these are broadcast
-    and their rows stay where they are.
-    """
-    frequent = F.broadcast(counted.where(F.col(count) * FREQUENT_SHARE > total))
-    others = counted.where(F.col(count) * FREQUENT_SHARE <= total)
-    return [rows.join(frequent, on), rows.join(frequent.select(*on), on, "left_anti").join(others, on, how)]
-
-
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Every document with the one that stays in its place.
 

@@ -8,7 +8,7 @@ put together again by line position.
 
 All of it is DataFrame functions.  Only hashes and positions are shuffled on
 the line keys, so a line found in a third of all documents costs one partial
-count per task, and its join is one that Spark can split.
+count per task, and its rows are matched where they are.
 
 Defined results for odd rows: a null text counts as empty (one empty line); an
 empty table gives an empty table; rows that repeat a ``doc_id`` count as one
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import join_counted, unused
 from vitrine.llm.store import stored
 
 BLANKS = " \t\n\x0b\f\r"
@@ -66,27 +67,26 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, min_documents: int = 2) -
         .groupBy("a", "b")
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
         .where(F.col("documents") >= max(min_documents, 2))
-        .select("a", "b", "keeper")
+        .select("a", "b", "documents", "keeper")
     )
+    found = join_counted(lines, stored(shared, "shared-lines"), ["a", "b"], "documents", lines.count())
+    source, positions, split_lines = (unused(n, docs) for n in ("dropped_from", "dropped_positions", "split_lines"))
     dropped = (
-        lines.join(shared, ["a", "b"])
+        found[0].unionByName(found[1])
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set("pos").alias("positions"))
-        .select(F.struct("doc_id", "version").alias("dropped_from"), F.col("positions").alias("dropped_positions"))
+        .agg(F.collect_set("pos").alias(positions))
+        .select(F.struct("doc_id", "version").alias(source), positions)
     )
     key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version"))
-    split = docs.join(dropped, key == F.col("dropped_from"), "left").withColumn(
-        "split_lines", text_lines(docs["text"])
-    )
-    n_dropped = F.coalesce(F.size("dropped_positions"), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("split_lines") - 1), "dropped_positions")
+    split = docs.join(dropped, key == F.col(source), "left").withColumn(split_lines, text_lines(docs["text"]))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split_lines) - 1), positions)
     text = F.when(
-        F.col("dropped_positions").isNotNull(),
-        F.array_join(F.transform(kept, lambda i: F.get("split_lines", i)), "\n"),
+        F.col(positions).isNotNull(),
+        F.array_join(F.transform(kept, lambda i: F.get(split_lines, i)), "\n"),
     ).otherwise(docs["text"])
     return split.select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.size("split_lines").cast("long").alias("n_lines"),
-        F.when(F.col("dropped_positions").isNull(), 0).otherwise(n_dropped).cast("long").alias("n_dropped"),
+        F.size(split_lines).cast("long").alias("n_lines"),
+        F.coalesce(F.when(F.col(positions).isNotNull(), F.size(positions)), F.lit(0)).cast("long").alias("n_dropped"),
     )

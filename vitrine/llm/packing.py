@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import os
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -33,7 +34,7 @@ DOCS_AT_ONCE = 512
 CACHED_CHUNKS = 1_200_000
 FAN_IN = 64
 TASK_BITS = 40  # a sequence's number is its task's, then its own within the task
-PIECE = "doc_id long, piece int, start long, token_ids array<int>, length int, bin long, offset int"
+PIECE = "doc_id long, piece int, start long, token_ids array<int>, length int, ids_crc32 long, bin long, offset int"
 
 
 class BestFit:
@@ -101,17 +102,21 @@ def pack_locally(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 for i in np.argsort(-length, kind="stable"):
                     bins[i] = fit.place(int(length[i]))
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                tokens = np.concatenate(ids)
+                raw = memoryview(tokens.astype("<u4", copy=False)).cast("B")
+                sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(row)),
                         pa.array(number.astype(np.int32)),
                         pa.array(start),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)),
                         pa.array(length.astype(np.int32)),
+                        pa.array(sums, pa.int64()),
                         pa.array(bins[:, 0]),
                         pa.array(bins[:, 1].astype(np.int32)),
                     ],
-                    ["doc_id", "piece", "start", "token_ids", "length", "bin", "offset"],
+                    ["doc_id", "piece", "start", "token_ids", "length", "ids_crc32", "bin", "offset"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECE)
@@ -178,13 +183,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
 
     A document is its token ids and ``end_id``.  Only those longer than
     ``capacity`` are cut, the first piece being the shorter one.  Columns:
-    doc_id, piece, start, token_ids, length, sequence_id, offset.
+    doc_id, piece, start, token_ids, length, ids_crc32 (of the ids as
+    little-endian 32-bit numbers), sequence_id, offset.
     """
     pieces = stored(pack_locally(docs, tokenizer_path, capacity, end_id), "pieces")
     moved = merge_bins(pieces, capacity)
     moves = docs.sparkSession.createDataFrame(moved, "bin long, to long, shift int")
     return pieces.join(F.broadcast(moves), "bin", "left").select(
-        "doc_id", "piece", "start", "token_ids", "length",
+        "doc_id", "piece", "start", "token_ids", "length", "ids_crc32",
         F.coalesce("to", "bin").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
     )

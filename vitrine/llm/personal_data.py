@@ -3,11 +3,14 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their format.  They are the seeds of a bootstrap that finds identifiers of
 other formats: each token that looks like an identifier is an instance, and
-the words beside it are its patterns ("call _", "_ for details").  Spark
-scores the graph between the two in rounds.  A pattern is worth the mean score
-of its distinct instances, and an instance the best of its patterns, seeds
-always counting 1.  Instances of patterns with high confidence are personal
-data as well.
+two words around it are a pattern ("please call _", "call _ now", "_ for
+details").  Spark scores the graph between the two in rounds.  A pattern is
+worth the mean score of its distinct instances, and an instance the best of
+its patterns.  Seeds always count 1, numbers that a format refused 0, and
+instances of which nothing is known yet a half.  A pattern must also hold for
+seeds it was not drawn from: only those found with seeds of both halves of the
+data count.  Instances of patterns with high confidence are personal data as
+well.
 
 Only found spans and candidate tokens are shuffled, never texts.
 
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import unused
 from vitrine.llm.store import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,9 +42,9 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
-# An identifier has a digit and eight characters or more; the words beside it are looked for this far away.
+# An identifier has a digit and eight characters or more.
 DIGIT_ON = re.compile(r"[0-9]\S*")
-LOOK_BACK = 64
+REFUSED = r"^([0-9](-?[0-9]){13,18}|[0-9]+(\.[0-9]+){3})$"  # cards and IPs that broke a rule look like this
 MIN_CHARACTERS = 8
 EDGES = ".,;:!?\"'()[]{}<>"
 
@@ -82,8 +86,16 @@ def certain_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def word_beside(text: str) -> str:
-    return text.strip(EDGES).lower()
+def words_beside(text: str, at: int, step: int) -> list[str]:
+    """Up to two whole words before (``step`` -1) or after ``at``, the nearest first."""
+    size = 64
+    while True:
+        near = text[max(0, at - size) : at] if step < 0 else text[at : at + size]
+        words = [w for w in (w.strip(EDGES).lower() for w in near.split()[::step]) if w]
+        # The last word found may be cut off.
+        if len(words) > 2 or size >= len(text):
+            return words[:2]
+        size *= 8
 
 
 def candidates(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
@@ -103,9 +115,10 @@ def candidates(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
             places.append((start, end, False))
     out = []
     for start, end, seed in places:
-        left, right = text[max(0, start - LOOK_BACK) : start].split()[-1:], text[end : end + LOOK_BACK].split(maxsplit=2)
-        right = [w for w in right if word_beside(w)][:1]
-        patterns = [f"{word_beside(w)} _" for w in left] + [f"_ {word_beside(w)}" for w in right]
+        left, right = words_beside(text, start, -1), words_beside(text, end, 1)
+        patterns = [f"{left[1]} {left[0]} _"] if len(left) == 2 else []
+        patterns += [f"{left[0]} _ {right[0]}"] if left and right else []
+        patterns += [f"_ {right[0]} {right[1]}"] if len(right) == 2 else []
         out.append({"start": start, "end": end, "value": text[start:end], "patterns": patterns, "seed": seed})
     return out
 
@@ -149,17 +162,23 @@ def learn_instances(found: DataFrame, rounds: int, min_instances: int, min_confi
         .agg(F.max("seed").alias("seed")),
         "pattern-graph",
     )
+    refused = F.col("value").rlike(REFUSED)
+    half = F.when(F.col("seed"), F.pmod(F.xxhash64("value"), F.lit(2)))
     scores = None
     for _ in range(rounds):
         scored = graph if scores is None else graph.join(scores, "value", "left")
-        score = F.when(F.col("seed"), 1.0).otherwise(0.0 if scores is None else F.coalesce("score", F.lit(0.0)))
+        unknown = F.lit(0.5) if scores is None else F.coalesce("score", F.lit(0.5))
+        score = F.when(F.col("seed"), 1.0).when(refused, 0.0).otherwise(unknown)
         patterns = (
             scored.groupBy("pattern")
-            .agg(F.avg(score).alias("confidence"), F.count("*").alias("instances"))
-            .where((F.col("instances") >= min_instances) & (F.col("confidence") >= min_confidence))
+            .agg(
+                F.avg(score).alias("confidence"), F.count("*").alias("instances"),
+                (F.min(half) < F.max(half)).alias("confirmed"),
+            )
+            .where((F.col("instances") >= min_instances) & (F.col("confidence") >= min_confidence) & F.col("confirmed"))
         )
         scores = stored(
-            graph.where(~F.col("seed")).join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("score")),
+            graph.where(~F.col("seed") & ~refused).join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("score")),
             "instance-scores",
         )
     return scores.select("value")
@@ -222,8 +241,9 @@ def redact(docs: DataFrame, **settings) -> DataFrame:
         return pd.Series([t if s is None else replace_spans(t, s) for t, s in zip(text, spans)], dtype=object)
 
     found = find_personal_data(docs, **settings).where(F.size("spans") > 0).dropDuplicates(["doc_id", "version"])
-    found = found.select(F.struct("doc_id", "version").alias("found_in"), F.col("spans").alias("found_spans"))
+    source, found_spans = unused("found_in", docs), unused("found_spans", docs)
+    found = found.select(F.struct("doc_id", "version").alias(source), F.col("spans").alias(found_spans))
     key = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("version"))
-    return docs.join(found, key == F.col("found_in"), "left").select(
-        *[replaced(docs["text"], "found_spans").alias(c) if c == "text" else docs[c] for c in docs.columns]
+    return docs.join(found, key == F.col(source), "left").select(
+        *[replaced(docs["text"], found_spans).alias(c) if c == "text" else docs[c] for c in docs.columns]
     )

@@ -9,8 +9,8 @@ documents are selected.
 The model is fitted on at most ``max_rows`` labelled documents, those with the
 smallest hash of their id; every document is scored on its whole text.
 
-Defined results for odd rows: null texts count as empty; labels with nulls are
-left out; without any labels every document gets the highest grade; repeated
+Defined results for odd rows: null texts count as empty; labels that give no
+grade, or one beyond the scale, are left out; without any labels every document gets the highest grade; repeated
 rows are scored alike.
 """
 
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import unused
 from vitrine.llm.store import stored
 
 BUCKETS = 1 << 20
@@ -125,6 +126,7 @@ def train(docs: DataFrame, grades: DataFrame, max_rows: int = 12_000) -> Ordinal
             )
 
     grades = grades.select("doc_id", F.col("grade").cast("int")).dropna().dropDuplicates(["doc_id"])
+    grades = grades.where(F.col("grade").between(0, GRADES - 1))
     sample = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # The sample is bounded by max_rows, so it can go to every task.
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("grade", "text")
@@ -150,14 +152,16 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int = GRADES -
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": above[:, wanted - 1]})
 
     docs = docs.drop("expected_grade", "tail_probability")
-    return docs.select("*", graded(F.col("text").cast("string")).alias("graded_text")).select(
-        *[docs[c] for c in docs.columns], "graded_text.expected_grade", "graded_text.tail_probability"
+    result = unused("graded_text", docs)
+    return docs.select("*", graded(F.col("text").cast("string")).alias(result)).select(
+        *docs.columns, f"{result}.expected_grade", f"{result}.tail_probability"
     )
 
 
 def grades_of(labels: DataFrame) -> DataFrame:
-    """(doc_id, grade) from 0/1 labels: toxic 0, otherwise poor 1 or good 2."""
-    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality")).alias("grade"))
+    """(doc_id, grade) from 0/1 labels: toxic 0, otherwise poor 1 or good 2; null where they don't tell."""
+    grade = F.when(F.col("toxic") == 1, 0).when((F.col("toxic") == 0) & F.col("quality").isin(0, 1), 1 + F.col("quality"))
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def select_documents(docs: DataFrame, labels: DataFrame, min_probability: float = 0.5) -> DataFrame:

@@ -8,10 +8,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,25 +86,13 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return pack(read(spark, root, "documents"))
+    return pack(read(spark, root, "documents")).drop("token_ids")
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Pieces and places of ``docs``, with a checksum in place of the token ids."""
+    """Pieces of ``docs`` with their token ids, a checksum of these, and their places."""
     packed = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
-    return packed.withColumn("ids_crc32", ids_crc32(F.col("token_ids"))).select(
-        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id",
-        F.col("offset").cast("long").alias("offset"),
-    )
-
-
-def ids_crc32(ids: Column) -> Column:
-    """Checksum of ids as little-endian 32-bit numbers."""
-    @F.pandas_udf("long")
-    def checksum(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
-
-    return checksum(ids)
+    return packed.withColumns({c: F.col(c).cast("long") for c in ("length", "offset")})
 
 
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:

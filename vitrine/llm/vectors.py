@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector is there and all its components are finite numbers."""
+    """Whether a vector has components and all of them are finite numbers."""
 
     def number(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
-    return vector.isNotNull() & F.coalesce(F.forall(vector, number), F.lit(False))
+    return F.coalesce((F.size(vector) > 0) & F.forall(vector, number), F.lit(False))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:

@@ -34,6 +34,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import join_counted
 from vitrine.llm.store import stored
 from vitrine.session import new_run_dir
 
@@ -93,9 +94,12 @@ def parse_record(data: bytes) -> dict:
 def same_payload(pages: DataFrame, min_bytes: int) -> DataFrame:
     """(page_id, refers_to) of pages whose html a page with a larger id also has."""
     digests = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1("html").alias("digest"))
+    digests = stored(digests, "payload-digests")
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
+    shared = stored(shared.where(F.col("pages") > 1), "shared-payloads")
+    frequent, others = join_counted(digests, shared, ["digest"], "pages", digests.count())
     return (
-        digests.join(shared.where(F.col("pages") > 1), "digest")
+        frequent.unionByName(others)
         .where(F.col("page_id") != F.col("refers_to"))
         .select("page_id", "digest", "refers_to")
         .distinct()
