@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import queries
+from vitrine.llm.joins import unused
 from vitrine.llm.line_dedup import dedup_lines
 from vitrine.llm.personal_data import redact
 from vitrine.llm.quality import select_documents
@@ -46,8 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     )
     members = stored(members, "near-copies")
     first = stored(members.groupBy("component_id").agg(F.min("doc_id").alias("first")), "first-copies")
-    copies = members.join(first, "component_id").where(F.col("doc_id") != F.col("first")).select(F.col("version").alias("copied_version"))
-    return docs.join(copies, version == F.col("copied_version"), "left_anti")
+    copied = unused("copied_version", docs)
+    copies = members.join(first, "component_id").where(F.col("doc_id") != F.col("first")).select(F.col("version").alias(copied))
+    return docs.join(copies, version == F.col(copied), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
