@@ -26,6 +26,7 @@ class Loaded:
     table: DataFrame
     rejects: DataFrame
     touched: DataFrame | None = None  # rows inserted or updated, with their batch
+    added: DataFrame | None = None  # rows inserted
 
 
 def upsert_customers(
@@ -90,21 +91,30 @@ def unknown_kits(lines: DataFrame, kits: DataFrame) -> DataFrame:
     return counts.join(kits.select("sku").distinct(), "sku", "left_anti")
 
 
-def add_placeholder_kits(kits: DataFrame, lines: DataFrame, max_sku_length: int | None = None) -> DataFrame:
+MAX_SKU_LENGTH = 100
+
+
+def add_placeholder_kits(kits: DataFrame, lines: DataFrame) -> DataFrame:
     """Kits table with one ``''``-named row per unknown ordered SKU.
 
     Adds a ``placeholder`` flag.  Existing kits never change, and adding the
-    same lines again adds nothing.  ``max_sku_length`` leaves out SKUs the
-    kits table could not store.
+    same lines again adds nothing.  SKUs that the table can't hold are left
+    out; ``overlong_kits`` reports them.
     """
-    unknown = unknown_kits(lines, kits)
-    if max_sku_length is not None:
-        unknown = unknown.filter(char_length(F.col("sku")) <= max_sku_length)
+    unknown = unknown_kits(lines, kits).filter(char_length(F.col("sku")) <= MAX_SKU_LENGTH)
     existing = kits.select("sku", "name", F.lit(False).alias("placeholder"))
     added = unknown.select("sku", F.lit("").alias("name"), F.lit(True).alias("placeholder"))
     return existing.unionByName(added)
 
 
+def overlong_kits(lines: DataFrame) -> DataFrame:
+    """(sku, line_count, reasons) of ordered SKUs too long for the kits table."""
+    long = lines.filter(char_length(F.col("kit_sku")) > MAX_SKU_LENGTH)
+    return long.groupBy(F.col("kit_sku").alias("sku")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.any_value(F.array(F.lit("sku_length"))).alias("reasons")
+    )
+
+
 def loaded_order_ids(orders: DataFrame) -> DataFrame:
     return orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
 
@@ -145,32 +155,26 @@ def _sku_rules(max_name: int) -> list:
 def insert_products(current: DataFrame, incoming: DataFrame) -> Loaded:
     """Insert (sku, name) rows; a stored or repeated SKU is rejected, never updated.
 
-    A null name becomes ``''``.  Among incoming rows sharing a SKU the kept one
-    has a non-empty name if any, then the smallest name by code point; the
-    others are duplicates.
+    A null name becomes ``''``.  Among incoming rows that share a SKU and break
+    no length rule, the kept one has a non-empty name if any, then the smallest
+    name by code point; all others of that SKU are duplicates.
     """
     rows = incoming.select("sku", F.coalesce(F.col("name"), F.lit("")).alias("name"))
-    rank = Window.partitionBy("sku").orderBy(
-        (F.col("name") == "").asc(), F.col("name").cast("binary").asc()
-    )
     stored = current.select(F.col("sku").alias("_stored")).distinct()
-    checked = (
-        rows.withColumn("_rank", F.when(F.col("sku").isNotNull(), F.row_number().over(rank)))
-        .join(stored, F.col("sku") == F.col("_stored"), "left")
-        .withColumn(
-            "reasons",
-            rule_list(
-                _sku_rules(100)
-                + [
-                    ("duplicate_sku", F.col("_rank") > 1),
-                    ("exists", F.col("_stored").isNotNull()),
-                ]
-            ),
-        )
+    rows = rows.join(stored, F.col("sku") == F.col("_stored"), "left").withColumn(
+        "_broken", rule_list([*_sku_rules(100), ("exists", F.col("_stored").isNotNull())])
+    )
+    same = Window.partitionBy("sku")
+    rank = F.row_number().over(
+        same.orderBy(F.size("_broken") > 0, F.col("name") == "", F.col("name").cast("binary"))
+    )
+    repeats = (rank > 1) & (F.min(F.size("_broken")).over(same) == 0)
+    checked = rows.withColumn("_repeats", repeats).withColumn(
+        "reasons", F.when(F.col("_repeats"), F.array_sort(F.array_append("_broken", F.lit("duplicate_sku")))).otherwise(F.col("_broken"))
     )
     accepted = checked.filter(F.size("reasons") == 0).select("sku", "name")
     rejects = checked.filter(F.size("reasons") > 0).select("sku", "name", "reasons")
-    return Loaded(table=current.select("sku", "name").unionByName(accepted), rejects=rejects)
+    return Loaded(table=current.select("sku", "name").unionByName(accepted), rejects=rejects, added=accepted)
 
 
 def insert_kits(current: DataFrame, incoming: DataFrame) -> Loaded:
@@ -202,7 +206,7 @@ def insert_kits(current: DataFrame, incoming: DataFrame) -> Loaded:
     rejects = checked.filter(F.size("reasons") > 0).select(
         "sheet_rank", "row_no", "sku", "name", "reasons"
     )
-    return Loaded(table=current.select("sku", "name").unionByName(accepted), rejects=rejects)
+    return Loaded(table=current.select("sku", "name").unionByName(accepted), rejects=rejects, added=accepted)
 
 
 def insert_kit_contents(
@@ -248,4 +252,4 @@ def insert_kit_contents(
         .join(current.select("kit_sku", "product_sku"), ["kit_sku", "product_sku"], "left_anti")
     )
     table = current.select("kit_sku", "product_sku", "quantity").unionByName(new_edges)
-    return Loaded(table=table, rejects=checked.filter(F.size("reasons") > 0))
+    return Loaded(table=table, rejects=checked.filter(F.size("reasons") > 0), added=new_edges)

@@ -91,6 +91,7 @@ class CatalogLoad:
     kits_content: DataFrame
     quarantine: DataFrame
     steps: CatalogSteps
+    added: dict[str, DataFrame]  # rows inserted, by table, parents first
 
 
 def load_catalog(sheet_rows: DataFrame, current: Warehouse | None = None) -> CatalogLoad:
@@ -125,6 +126,7 @@ def load_catalog(sheet_rows: DataFrame, current: Warehouse | None = None) -> Cat
         kits_content=contents.table,
         quarantine=quarantine,
         steps=steps,
+        added={"products": products.added, "kits": kits.added, "kits_content": contents.added},
     )
 
 
@@ -185,5 +187,6 @@ def write_catalog_load(load: CatalogLoad, out: str) -> DataFrame:
         kits_content=spark.read.parquet(f"{out}/kits_content"),
         quarantine=spark.read.parquet(f"{out}/quarantine"),
         steps=load.steps,
+        added=load.added,
     )
     return catalog_tables(stored)

@@ -27,10 +27,12 @@ from vitrine.operators.loads import (
     insert_kits,
     insert_products,
     loaded_order_ids,
+    overlong_kits,
     resolve_customer_id,
     unknown_kits,
     upsert_customers,
 )
+from vitrine.operators.repairs import merge_split_customers, split_retried_orders, text_nan_to_null
 from vitrine.operators.windows import backfill_windows as window_plan
 from vitrine.operators.windows import previous_day_window, window_of
 from vitrine.plans import reports
@@ -40,17 +42,27 @@ from vitrine.plans.catalog import (
     load_catalog,
     write_catalog_load,
 )
+from vitrine.plans.lasting import catch_up, load_day
 from vitrine.plans.orders import load_daily_orders, load_orders, reconciliation, write_order_load
 from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS
 from vitrine.plans import staging
 from vitrine.plans.staging import StagingArea
 from vitrine.session import new_run_dir
 from vitrine.sources import staged, tables, warehouse
+from vitrine.sources.store import WarehouseStore, create_store
 from vitrine.sources.pages import decode_pages, distinct_pages, page_keys
 
 ORDERS_WITH_BATCH = [*ORDER_COLUMNS, "batch_start"]
 
 
+def _reported(result: DataFrame, folder: str | None, **reports: DataFrame) -> DataFrame:
+    """``result``, after writing each report to ``folder``, by default a fresh one."""
+    folder = folder or new_run_dir(result.sparkSession, "reports")
+    for name, rows in reports.items():
+        rows.write.parquet(f"{folder}/{name}")
+    return result
+
+
 def _orders(spark: SparkSession, root: str) -> DataFrame:
     return decode_pages(tables.pages(spark, root)).orders
 
@@ -92,21 +104,49 @@ def decode_order_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paged_order_scan(
-    spark: SparkSession, root: str, windows: Sequence[tuple[str, str]] | None = None
+    spark: SparkSession,
+    root: str,
+    windows: Sequence[tuple[str, str]] | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Pages of the chosen windows' complete fetches (see ``incomplete_fetches``)."""
+    """Pages of the chosen windows' complete fetches.
+
+    Reports the incomplete fetches with their missing or unreadable pages, and
+    the chosen windows with no complete fetch.
+    """
     pages = tables.pages(spark, root)
-    if windows is not None:
-        chosen = spark.createDataFrame(
-            [(s, e) for s, e in windows], "batch_start string, batch_end string"
-        ).select(F.to_date("batch_start").alias("batch_start"), F.to_date("batch_end").alias("batch_end"))
+    if windows is None:
+        chosen = pages.select("batch_start", "batch_end").distinct()
+    else:
+        chosen = _windows(spark, windows)
         pages = pages.join(chosen, ["batch_start", "batch_end"], "left_semi")
-    complete = reports.fetch_completeness(pages).filter("complete").select("fetch_id")
+    fetches = reports.fetch_completeness(pages).checkpoint(eager=True)
+    complete = fetches.filter("complete")
+    _reported(
+        pages, report_dir,
+        incomplete_fetches=reports.incomplete_fetches(pages),
+        failed_windows=chosen.join(complete, ["batch_start", "batch_end"], "left_anti"),
+    )
+    complete = complete.select("fetch_id")
     return distinct_pages(pages).join(complete, "fetch_id", "left_semi").select(
         "fetch_id", "batch_start", "batch_end", "page_no", "fetched_at", "body"
     )
 
 
+def _windows(spark: SparkSession, windows: Sequence[tuple[str, str]]) -> DataFrame:
+    dates = spark.createDataFrame([tuple(map(str, w)) for w in windows], "batch_start string, batch_end string")
+    return dates.select(*[F.to_date(c).alias(c) for c in dates.columns]).distinct()
+
+
+def window_fetch_report(
+    spark: SparkSession, root: str, windows: Sequence[tuple[str, str]] | None = None, run_date: str = "2024-12-27"
+) -> DataFrame:
+    """Fetch status and days without data of each window, by default the backfill's."""
+    last = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
+    chosen = window_plan(spark, "2021-02-01", last) if windows is None else _windows(spark, windows)
+    return reports.window_fetches(tables.pages(spark, root), chosen)
+
+
 def incomplete_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Fetches with missing or unreadable pages, and which ones."""
     return reports.incomplete_fetches(tables.pages(spark, root))
@@ -321,6 +361,12 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return number_rows(lines, LINE_ARRIVAL, max_value(stored, "id")).select("order_id", "line_pos", "id")
 
 
+def customer_first_seen_order(spark: SparkSession, root: str) -> DataFrame:
+    """New customers in the order of their ids, and who first came with invalid data."""
+    _, contacts = ops.split_contact_columns(_paid_lines(spark, root))
+    return reports.first_seen_customers(ops.first_customer_per_batch(contacts), tables.customers(spark, root))
+
+
 # ---- checks and rejects ----------------------------------------------------
 
 def _checked_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +387,11 @@ def route_rejects_job(spark: SparkSession, root: str, on_error: str = "quarantin
     return spark.read.parquet(out)
 
 
+def reject_failed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the batches that hold a failed line, written to a quarantine table."""
+    return route_rejects_job(spark, root, on_error="reject_batch")
+
+
 def null_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines without a customer id and edges without a component SKU."""
     lines = resolve_customer_id(_paid_lines(spark, root), tables.customers(spark, root))
@@ -418,19 +469,22 @@ def union_kit_catalog(spark: SparkSession, root: str) -> DataFrame:
     return _steps(spark, root).catalog
 
 
-def explode_composition(spark: SparkSession, root: str) -> DataFrame:
-    """Non-empty composition tokens of every catalog row."""
-    return _steps(spark, root).tokens.rows
+def explode_composition(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Non-empty composition tokens of every catalog row; reports empty ones and null cells."""
+    tokens = _steps(spark, root).tokens
+    return _reported(tokens.rows, report_dir, skipped_tokens=tokens.rejects)
 
 
-def parse_kit_components(spark: SparkSession, root: str) -> DataFrame:
-    """(product_sku, quantity) edges of the readable tokens."""
-    return _steps(spark, root).edges.rows
+def parse_kit_components(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """(product_sku, quantity) edges of the readable tokens; the others go to a quarantine."""
+    edges = _steps(spark, root).edges
+    return _reported(edges.rows, report_dir, unreadable_tokens=edges.rejects)
 
 
-def component_skus(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct SKU halves of the composition tokens."""
-    return _steps(spark, root).components.rows
+def component_skus(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Distinct SKU halves of the composition tokens; reports tokens that are only digits."""
+    components = _steps(spark, root).components
+    return _reported(components.rows, report_dir, digit_tokens=components.rejects)
 
 
 def candidate_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -454,9 +508,11 @@ def distinct_skus(spark: SparkSession, root: str) -> DataFrame:
     return cat.distinct_skus(steps.candidates, steps.components.rows)
 
 
-def drop_null_components(spark: SparkSession, root: str) -> DataFrame:
-    """Edges that name a component SKU."""
-    return _steps(spark, root).kept_edges
+def drop_null_components(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Edges that name a component SKU; reports how many don't."""
+    steps = _steps(spark, root)
+    count = steps.dropped_edges.agg(F.count(F.lit(1)).alias("dropped_edges"))
+    return _reported(steps.kept_edges, report_dir, dropped_edges=count)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -464,19 +520,23 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     return cat.check_unique_keys(_steps(spark, root).catalog, init_warehouse(spark).kits)
 
 
-def insert_products_job(spark: SparkSession, root: str) -> DataFrame:
-    """The products table after inserting the reconciled SKU list."""
-    return insert_products(init_warehouse(spark).products, _steps(spark, root).reconciled).table
+def insert_products_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The products table after inserting the reconciled SKU list; rejects go to a quarantine."""
+    load = insert_products(init_warehouse(spark).products, _steps(spark, root).reconciled)
+    return _reported(load.table, report_dir, rejected_products=load.rejects)
 
 
-def insert_kits_job(spark: SparkSession, root: str) -> DataFrame:
-    """The kits table after inserting every catalog row."""
-    return insert_kits(init_warehouse(spark).kits, _steps(spark, root).catalog).table
+def insert_kits_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The kits table after inserting every catalog row; rejects go to a quarantine."""
+    load = insert_kits(init_warehouse(spark).kits, _steps(spark, root).catalog)
+    return _reported(load.table, report_dir, rejected_kits=load.rejects)
 
 
-def insert_kit_contents_job(spark: SparkSession, root: str) -> DataFrame:
-    """The kits_content table after inserting the parsed edges."""
-    return _catalog(spark, root).kits_content
+def insert_kit_contents_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The kits_content table after inserting the parsed edges; rejects go to a quarantine."""
+    load = _catalog(spark, root)
+    rejects = load.quarantine.where("target = 'kits_content'")
+    return _reported(load.kits_content, report_dir, rejected_edges=rejects)
 
 
 def load_catalog_job(spark: SparkSession, root: str) -> DataFrame:
@@ -504,17 +564,24 @@ def unknown_kits_job(spark: SparkSession, root: str) -> DataFrame:
     return unknown_kits(_paid_lines(spark, root), _catalog(spark, root).kits)
 
 
-def add_placeholder_kits_job(spark: SparkSession, root: str) -> DataFrame:
-    """The kits table with a placeholder for every unknown ordered SKU."""
-    return add_placeholder_kits(_catalog(spark, root).kits, _paid_lines(spark, root))
+def add_placeholder_kits_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The stored kits table with a placeholder for every unknown ordered SKU.
+
+    Reports ordered SKUs too long for the table.
+    """
+    lines, out = _paid_lines(spark, root), new_run_dir(spark, "kits")
+    add_placeholder_kits(_catalog(spark, root).kits, lines).write.parquet(out)
+    return _reported(spark.read.parquet(out), report_dir, rejected_kits=overlong_kits(lines))
 
 
 def append_order_lines_job(spark: SparkSession, root: str, skip_loaded: bool = False) -> DataFrame:
-    """The orders table after appending every checked line (optionally once per order)."""
+    """The stored orders table after appending every checked line (optionally once per order)."""
     load = _order_load(spark, root)
     passing = load.lines.filter(F.size("violations") == 0)
-    table, _ = append_order_lines(tables.orders(spark, root), passing, skip_loaded=skip_loaded)
-    return table
+    _, appended = append_order_lines(tables.orders(spark, root), passing, skip_loaded=skip_loaded)
+    store = create_store(spark, new_run_dir(spark, "append"), {"orders": tables.table_path(root, "warehouse_lines")}, {})
+    store.commit("append", added={"orders": appended})
+    return store.table("orders")
 
 
 def backfill_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -537,6 +604,56 @@ def load_daily_orders_job(spark: SparkSession, root: str, run_date: str = "2024-
     return write_order_load(load, base, new_run_dir(spark, "daily"))
 
 
+def _store(spark: SparkSession, root: str) -> WarehouseStore:
+    """A fresh lasting warehouse with the tables as they stood before the feed, and the catalog's kits."""
+    existing = {"customers": "warehouse_customers", "orders": "warehouse_lines"}
+    return create_store(
+        spark, new_run_dir(spark, "warehouse"),
+        {name: tables.table_path(root, table) for name, table in existing.items()},
+        {"kits": _catalog(spark, root).kits},
+    )
+
+
+def catch_up_daily_loads(
+    spark: SparkSession, root: str, first_run_date: str = "2024-12-02", last_run_date: str = "2024-12-27"
+) -> DataFrame:
+    """The orders table after loading each missed day into one lasting warehouse."""
+    store = _store(spark, root)
+    catch_up(store, tables.pages(spark, root), first_run_date, last_run_date)
+    return store.table("orders")
+
+
+def daily_load_rerun(spark: SparkSession, root: str, run_date: str = "2024-12-27") -> DataFrame:
+    """The orders table after loading the same day twice; the second load adds nothing."""
+    store = _store(spark, root)
+    for _ in range(2):
+        load_day(store, tables.pages(spark, root), run_date)
+    return store.table("orders")
+
+
+def repair_stored_orders(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The stored orders table without retried copies and text NaN; reports the removed rows."""
+    kept, removed = split_retried_orders(text_nan_to_null(tables.orders(spark, root)))
+    out = new_run_dir(spark, "repaired-orders")
+    kept.write.parquet(out)
+    return _reported(spark.read.parquet(out), report_dir, removed_lines=removed)
+
+
+def merge_split_customers_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The backfilled customers, one per tax id however written; their lines are written too."""
+    out = new_run_dir(spark, "backfill")
+    orders = write_order_load(_order_load(spark, root), tables.orders(spark, root), out)
+    customers, moved = merge_split_customers(spark.read.parquet(f"{out}/customers"), orders)
+    merged = report_dir or new_run_dir(spark, "merged")
+    _reported(customers, merged, customers=customers, orders=moved)
+    return spark.read.parquet(f"{merged}/customers")
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, buyers and revenue per month and traffic source after a backfill."""
+    return reports.monthly_sales(backfill_orders(spark, root))
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of a backfill: lines in = loaded + rejected + skipped."""
     return reconciliation(_order_load(spark, root))

@@ -19,6 +19,7 @@ from vitrine.operators.constraints import check_row_constraints
 from vitrine.operators.loads import (
     add_placeholder_kits,
     append_order_lines,
+    overlong_kits,
     resolve_customer_id,
     upsert_customers,
 )
@@ -41,6 +42,7 @@ class OrderLoad:
     rejected_customers: DataFrame  # contact rows quarantined, with reasons
     rejected_pages: DataFrame  # pages whose body is not JSON
     touched_customers: DataFrame  # customers inserted or updated, with their batch
+    rejected_kits: DataFrame  # ordered SKUs too long for the kits table
 
 
 def prepare_lines(pages: DataFrame, source_tz: str = "UTC", checkpoint: bool = True):
@@ -75,7 +77,7 @@ def load_lines(
     resolved = check_row_constraints(resolve_customer_id(lines, customers))
     passing = resolved.filter(F.size("violations") == 0)
     rejected = resolved.filter(F.size("violations") > 0).withColumn("reasons", F.col("violations"))
-    kits_next = add_placeholder_kits(kits, lines, max_sku_length=100)
+    kits_next = add_placeholder_kits(kits, lines)
     orders_next, appended = append_order_lines(orders, passing, skip_loaded=True)
     return LineLoad(
         kits=kits_next, orders=orders_next, lines=resolved, appended=appended, rejected_lines=rejected
@@ -116,6 +118,7 @@ def load_orders(
         rejected_customers=upsert.rejects,
         rejected_pages=rejected_pages,
         touched_customers=upsert.touched,
+        rejected_kits=overlong_kits(lines),
     )
 
 
@@ -171,7 +174,7 @@ def write_order_load(load: OrderLoad, base_orders: DataFrame, out: str) -> DataF
 
     Customers and kits are written first (a new version of each), so every
     line written afterwards finds its parents; then the appended lines, one
-    partition per batch, and the three quarantines.  The stored orders table
+    partition per batch, and the quarantines.  The stored orders table
     is the untouched base plus the appended partitions.
     """
     spark = base_orders.sparkSession
@@ -185,6 +188,7 @@ def write_order_load(load: OrderLoad, base_orders: DataFrame, out: str) -> DataF
         "batch_start", "batch_end", "cpf", "name", "email", "phone", "reasons"
     ).write.mode("overwrite").parquet(f"{out}/quarantine/customers")
     load.rejected_pages.write.mode("overwrite").parquet(f"{out}/quarantine/pages")
+    load.rejected_kits.write.mode("overwrite").parquet(f"{out}/quarantine/kits")
     appended = spark.read.schema(
         ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDERS.fields) + ", batch_start date"
     ).parquet(f"{out}/orders")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import char_length, digits_only, wall_time_date
-from vitrine.operators.constraints import line_rules
-from vitrine.schemas import ORDER_ARRIVAL, ORDER_COLUMNS, PAGE_COLUMNS
+from vitrine.operators.constraints import customer_rules, line_rules, rule_list
+from vitrine.operators.keys import max_value, number_rows
+from vitrine.schemas import LINE_ARRIVAL, ORDER_ARRIVAL, ORDER_COLUMNS, PAGE_COLUMNS
 from vitrine.sources.pages import page_keys, total_pages, with_envelope
 
 WINDOW = ["batch_start", "batch_end"]
@@ -290,3 +291,75 @@ def warehouse_integrity(customers: DataFrame, lines: DataFrame, kits: DataFrame)
             )
         )
     return out
+
+
+def window_fetches(pages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Whether each window (batch_start, batch_end) was fetched, and its days without data.
+
+    ``status`` is complete, failed or missing.  A day lacks data if no complete
+    fetch of any window covers it, so a week that was fetched day by day lacks
+    none.  Both sides are spread into days and matched by equality.
+    """
+    windows = windows.distinct()
+    fetches = fetch_completeness(pages)
+    own = fetches.groupBy(*WINDOW).agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if("complete").alias("complete_fetches")
+    )
+    day = F.explode(F.sequence("batch_start", "batch_end")).alias("day")
+    covered = fetches.where("complete").select(*WINDOW).distinct().select(day).distinct()
+    lacking = windows.select(*WINDOW, day).join(covered, "day", "left_anti").groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("lacking"))
+    found = windows.join(own, WINDOW, "left").join(lacking, WINDOW, "left")
+    status = F.when(F.col("complete_fetches") > 0, "complete").when(F.col("fetches") > 0, "failed").otherwise("missing")
+    return found.select(
+        F.col("batch_start").alias("window_start"),
+        F.col("batch_end").alias("window_end"),
+        F.coalesce("fetches", F.lit(0)).alias("fetches"),
+        F.coalesce("complete_fetches", F.lit(0)).alias("complete_fetches"),
+        status.alias("status"),
+        F.coalesce("lacking", F.lit(0)).cast("int").alias("days_uncovered"),
+    )
+
+
+def utc_month(time: Column) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def whole_orders(orders: DataFrame) -> DataFrame:
+    """One row per order, with the order-level values of its line with the smallest id.
+
+    A line without an order number is an order of its own.  The roll-up
+    combines lines before the shuffle, so values that lines repeat count once.
+    """
+    own = F.when(F.col("order_id").isNull(), F.col("id"))
+    values = F.struct("order_date", "utm_source", "customer_id", "total_value")
+    return orders.groupBy("order_id", own.alias("own")).agg(F.min_by(values, "id").alias("o")).select("order_id", "o.*")
+
+
+def monthly_sales(orders: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue per month and traffic source."""
+    source = F.when(F.col("utm_source") != "NaN", F.col("utm_source"))
+    return whole_orders(orders).groupBy(utc_month(F.col("order_date")).alias("month"), source.alias("utm_source")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_value").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+def first_seen_customers(contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers that the contacts add, numbered as the upsert numbers them.
+
+    ``contacts`` has the first row per batch and tax id.  An invalid row gives
+    a customer no place in the order; ``invalid_first`` shows who began with one.
+    """
+    fresh = contacts.where("cpf is not null").join(customers.select("cpf"), "cpf", "left_anti")
+    fresh = fresh.withColumn("valid", F.size(rule_list(customer_rules())) == 0)
+    arrival = F.struct(*LINE_ARRIVAL)
+    firsts = fresh.groupBy("cpf").agg(
+        F.min(F.struct(*LINE_ARRIVAL, "valid")).alias("first"), F.min(F.when(F.col("valid"), arrival)).alias("first_valid")
+    )
+    numbered = number_rows(firsts.where("first_valid is not null"), ["first_valid", "cpf"], max_value(customers, "id"))
+    return numbered.select(
+        "id", "cpf", F.col("first.batch_start").alias("first_batch_start"),
+        F.col("first_valid.batch_start").alias("valid_batch_start"), (~F.col("first.valid")).alias("invalid_first"),
+    )

@@ -141,7 +141,7 @@ def load_staged_lines(area: StagingArea, orders: DataFrame, kits: DataFrame) ->
     ).unionByName(
         scanned.rejects.select(*BATCH, "order_id", F.array("reason").alias("reasons"))
     )
-    kits_next = add_placeholder_kits(kits, scanned.rows, max_sku_length=100)
+    kits_next = add_placeholder_kits(kits, scanned.rows)
     fresh = ops.first_order_occurrence(passing, occurrence=BATCH).join(
         loaded_order_ids(orders), "order_id", "left_anti"
     )

@@ -57,8 +57,11 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     part of it.
     """
     flagged = F.col("_env._corrupt_record").isNotNull()
-    # As the one element of an array, a body can't be blank or have text after it.
-    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    # Put before a number in an array, a whole body is followed by that number; one that is
+    # blank, is cut off or has text after its end is not.  The body's length can't be in it by chance.
+    length = F.char_length("body").cast("string")
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(","), length, F.lit("]"))
+    one_value = F.get_json_object(listed, "$[1]") == length
     valid = F.coalesce(one_value, F.lit(False)) & F.when(
         flagged, F.try_parse_json(F.col("body")).isNotNull()
     ).otherwise(True)
