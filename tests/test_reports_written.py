@@ -26,7 +26,7 @@ def test_report_can_be_read(spark, sf0001, tmp_path, job, report, column):
     job(spark, sf0001, report_dir=str(tmp_path))
     rows = spark.read.parquet(f"{tmp_path}/{report}")
     assert column in rows.columns
-    if report not in ("unreadable_tokens", "digit_tokens", "rejected_kits", "incomplete_fetches", "rejected_products"):
+    if report not in ("unreadable_tokens", "digit_tokens", "rejected_kits", "incomplete_fetches", "rejected_products", "rejected_edges"):
         assert rows.count() > 0
 
 

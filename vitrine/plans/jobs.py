@@ -125,7 +125,7 @@ def paged_order_scan(
     _reported(
         pages, report_dir,
         incomplete_fetches=reports.incomplete_fetches(pages),
-        failed_windows=chosen.join(complete, ["batch_start", "batch_end"], "left_anti"),
+        failed_windows=reports.window_fetches(pages, chosen).where("status != 'complete'").select("window_start", "window_end"),
     )
     complete = complete.select("fetch_id")
     return distinct_pages(pages).join(complete, "fetch_id", "left_semi").select(
