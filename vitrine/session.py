@@ -23,9 +23,9 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is ``spark.checkpoint.dir`` when the session names one.  Only when the
-    setting is absent (local runs and tests) does this create a private
-    temporary folder and register it as the checkpoint folder.
+    It is ``spark.checkpoint.dir`` when the session names one.  When the
+    setting is absent, a local run gets a private temporary folder, which is
+    registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.conf.get("vitrine.local.dir", None)
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="vitrine-")
     spark.conf.set("vitrine.local.dir", local)
     if sc.getCheckpointDir() is None:
