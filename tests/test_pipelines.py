@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tests.pages_fixture import body, order, page, pages_df
+from vitrine import schemas
 from vitrine.plans import jobs, staging
 from vitrine.plans.catalog import load_catalog
 from vitrine.plans.orders import load_orders
 from vitrine.plans.resume import BackfillRun, final_orders, run_backfill, write_windows
 from vitrine.schemas import STAGED_LINE_COLUMNS
 from vitrine.sources import staged, tables
+from vitrine.sources.store import create_store
 from vitrine.streaming import pages as streams
 
 
@@ -74,8 +77,6 @@ def test_order_csv_round_trip(spark, sf0001):
 
 def test_csv_keeps_quotes_commas_newlines_and_empty_text(spark):
     path = tempfile.mkdtemp(prefix="vitrine-csv-") + "/customers"
-    import datetime as dt
-
     d = dt.date(2024, 1, 1)
     # Made-up contact values with separators, quotes, line breaks and empty text.
     rows = [(d, d, 'A "quoted", name', "", "a@example.com\n", "007"), (d, d, None, None, "NA", "0010")]
@@ -132,11 +133,10 @@ def test_stream_survives_an_empty_first_load(spark, tmp_path):
     customers = spark.createDataFrame([], "id long, name string, email string, cpf string, phone string")
     kits = spark.createDataFrame([("K1", "Kit one")], "sku string, name string")
     orders = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "warehouse_lines.parquet")).limit(0)
+    create_store(spark, str(tmp_path / "out"), {}, {"customers": customers, "orders": orders, "kits": kits})
     for rows in loads:
         pages_df(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-        query = streams.warehouse_stream(
-            spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at"), customers, orders, kits)
-        query.awaitTermination()
+        streams.warehouse_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at")).awaitTermination()
     assert [r["order_id"] for r in streams.appended_lines(spark, str(tmp_path / "out")).collect()] == [9]
 
 
@@ -148,13 +148,45 @@ def test_stream_loads_lines_whose_customer_becomes_valid_later(spark, tmp_path):
     customers = spark.createDataFrame([], "id long, name string, email string, cpf string, phone string")
     kits = spark.createDataFrame([("K1", "Kit one")], "sku string, name string")
     orders = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "warehouse_lines.parquet")).limit(0)
+    create_store(spark, str(tmp_path / "out"), {}, {"customers": customers, "orders": orders, "kits": kits})
     for row in loads:
         pages_df(spark, [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-        streams.warehouse_stream(
-            spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at"), customers, orders, kits).awaitTermination()
+        streams.warehouse_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "at")).awaitTermination()
     lines = streams.appended_lines(spark, str(tmp_path / "out"))
     whole = load_orders(pages_df(spark, loads), customers, orders, kits).appended
     columns = [c for c in lines.columns if c not in ("id", "customer_id")]
     assert rows_of(lines.select("order_id")) == [(10,), (8,), (9,)]
     assert rows_of(lines.select(*columns)) == rows_of(whole.select(*columns))
     assert lines.select("id").distinct().count() == 3
+
+
+def test_stream_reads_only_open_fetches_and_writes_only_changed_customers(spark, tmp_path):
+    # Made-up pages: fetch 1 needs two pages, which land in different loads; its first page lands again later.
+    first = page(1, "2024-03-04", "2024-03-10", 1, "2024-03-11 08:00:00", body([order(1, cpf="1")], 2))
+    second = page(1, "2024-03-04", "2024-03-10", 2, "2024-03-11 08:00:01", body([order(2, cpf="2")], 2))
+    customers = spark.createDataFrame([(n, "Old", "o", f"9{n}", None) for n in range(1, 5)], schemas.CUSTOMERS)
+    create_store(spark, str(tmp_path), {}, {"customers": customers})
+    for number, (rows, waiting, loaded, stored) in enumerate([([first], 1, 0, 4), ([second], 0, 1, 6), ([first], 0, 1, 6)]):
+        for _ in range(2):  # a replayed load changes nothing
+            streams.load_landed(streams.stream_store(spark, str(tmp_path)), pages_df(spark, rows), f"load {number}")
+        store = streams.stream_store(spark, str(tmp_path))
+        counts = [store.table(t).count() for t in ("waiting_pages", "loaded_fetches", "customers")]
+        assert counts == [waiting, loaded, stored]
+    written = [spark.read.parquet(r["path"]).count() for r in store.records() if r["table_name"] == "customers"]
+    assert written == [4, 0, 2, 0]
+    assert sorted(r["order_id"] for r in store.table("orders").collect()) == [1, 2]
+
+
+def test_staged_rows_keep_their_order_when_the_sort_spills(spark, tmp_path):
+    day = dt.date(2024, 3, 4)
+    rows = [(day, day + dt.timedelta(days=n % 2), dt.datetime(2024, 3, 12), 1, 1, n, 0, "Um", None, None, str(n)) for n in range(3000)]
+    columns = "batch_start date, batch_end date, fetched_at timestamp, fetch_id long, page_no int, order_pos int, line_pos int"
+    contacts = spark.createDataFrame(rows, columns + ", name string, phone string, email string, cpf string")
+    conf, name = spark._jvm.org.apache.spark.SparkEnv.get().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(name, "50")
+    try:
+        staging.write_customer_files(contacts, str(tmp_path / "c"))
+    finally:
+        conf.remove(name)
+    back = staged.customer_csv_scan(spark, str(tmp_path / "c")).rows.orderBy("batch_end", "_file", "_pos")
+    assert [int(r["cpf"]) for r in back.collect()] == [*range(0, 3000, 2), *range(1, 3000, 2)]

@@ -13,8 +13,9 @@ from vitrine import schemas
 from vitrine.operators.orders import first_customer_per_batch, order_lines, split_contact_columns
 from vitrine.operators.loads import upsert_customers
 from vitrine.operators.repairs import merge_split_customers, split_retried_orders, text_nan_to_null
-from vitrine.plans import reports
+from vitrine.plans import history, reports
 from vitrine.sources.pages import decode_pages
+from vitrine.sources.store import create_store
 
 TIME = dt.datetime(2020, 5, 31, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -87,6 +88,37 @@ def test_each_order_counts_once_in_its_month(spark):
         "month date, utm_source string, orders long, customers long, revenue decimal(20,2)"))
 
 
+def test_cohorts_follow_customers_from_their_first_month(spark):
+    july = TIME + dt.timedelta(days=40)
+    lines = [line(1, 1), line(2, 1), line(3, 2, time=july), line(4, 3, time=july, total="5.00"), line(5, 4, customer=2), line(6, None, customer=3, time=july)]
+    found = rows_of(reports.customer_cohorts(orders_df(spark, lines)))
+    may, july = dt.date(2020, 5, 1), dt.date(2020, 7, 1)
+    assert found == rows_of(spark.createDataFrame(
+        [(may, 0, 2, 2, 2, Decimal("20.00"), 1.0), (may, 2, 2, 1, 2, Decimal("15.00"), 0.5), (july, 0, 1, 1, 1, Decimal("10.00"), 1.0)],
+        "cohort_month date, months_since int, cohort_size long, customers long, orders long, revenue decimal(20,2), retention double"))
+
+
+def test_history_keeps_every_change_however_the_batches_are_split(spark, tmp_path):
+    # Made-up contacts: a phone that changes and changes back, an equal row, an invalid row and a new customer.
+    sent = [(1, "7", "A", "a", "1"), (2, "7", "A", "a", None), (3, "7", "A", "a", None), (4, "7", None, "a", "5"), (5, "7", "A", "a", "1"),
+            (2, "8", "B", "b", None), (5, "8", "B", "c", None)]
+    days = [dt.date(2024, 3, d) for d in range(1, 7)]
+    rows = [(days[d], days[d], cpf, name, email, phone, TIME, d, 1, 0, 0) for d, cpf, name, email, phone in sent]
+    contacts = spark.createDataFrame(rows, "batch_start date, batch_end date, cpf string, name string, email string, phone string,"
+                                     " fetched_at timestamp, fetch_id int, page_no int, order_pos int, line_pos int")
+    customers = spark.createDataFrame([(4, "A", "a", "7", "1")], schemas.CUSTOMERS)
+    for split in (0, 2):
+        store = create_store(spark, f"{tmp_path}/{split}", {}, {"customers": customers}, {"customer_versions": history.VERSIONS})
+        history.start_history(store)
+        for part in (f"fetch_id <= {split}", f"fetch_id > {split}"):
+            history.record_contacts(store, contacts.where(part), part)
+        assert rows_of(history.contact_history(store)) == rows_of(spark.createDataFrame(
+            [(4, "7", 1, "A", "a", "1", None, days[2]), (4, "7", 2, "A", "a", None, days[2], days[5]), (4, "7", 3, "A", "a", "1", days[5], None),
+             (5, "8", 1, "B", "b", None, days[2], days[5]), (5, "8", 2, "B", "c", None, days[5], None)],
+            "id long, cpf string, version int, name string, email string, phone string, valid_from date, valid_to date"))
+        assert store.rejected("rejected_customers").count() == 1
+
+
 def test_a_week_fetched_day_by_day_lacks_no_day(spark):
     days = [page(n, f"2024-03-{n:02d}", f"2024-03-{n:02d}", 1, "2024-04-01 00:00:00", body([])) for n in range(4, 11)]
     rows = [*days, page(20, "2024-03-11", "2024-03-17", 1, "2024-04-01 00:00:00", body([], total_pages=2)),

@@ -21,12 +21,19 @@ from vitrine.sources.pages import decode_pages
     (jobs.add_placeholder_kits_job, "rejected_kits", "reasons"),
     (jobs.paged_order_scan, "incomplete_fetches", "missing_pages"),
     (jobs.repair_stored_orders, "removed_lines", "order_id"),
+    (jobs.stage_order_batches, "unreadable_pages", "reason"),
+    (jobs.order_csv_scan, "unreadable_fields", "errors"),
+    (jobs.resolved_csv_scan, "lines_without_customer", "reason"),
+    (jobs.resolve_staged_orders, "unknown_customers", "cpf"),
+    (jobs.load_staged_customers, "rejected_customers", "reasons"),
+    (jobs.load_staged_lines, "rejected_lines", "reasons"),
 ])
 def test_report_can_be_read(spark, sf0001, tmp_path, job, report, column):
     job(spark, sf0001, report_dir=str(tmp_path))
     rows = spark.read.parquet(f"{tmp_path}/{report}")
     assert column in rows.columns
-    if report not in ("unreadable_tokens", "digit_tokens", "rejected_kits", "incomplete_fetches", "rejected_products", "rejected_edges"):
+    if report not in ("unreadable_tokens", "digit_tokens", "rejected_kits", "incomplete_fetches", "rejected_products", "rejected_edges",
+                      "unreadable_fields"):
         assert rows.count() > 0
 
 

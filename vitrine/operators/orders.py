@@ -4,8 +4,9 @@ Input is the ``orders`` frame of :func:`vitrine.sources.pages.decode_pages`:
 one row per order occurrence (a page may be fetched again, so one order number
 can occur several times), with ``o`` the parsed order.  Text values are kept
 exactly as sent; numbers and times go through :mod:`vitrine.functions`.
-Everything here is a narrow projection or a generator, so it runs inside the
-scan's stage with no shuffle, except the two "first of" operators.
+A page may also be stored twice; each operator that reads ``orders`` projects its
+columns inside the scan's stage and then drops the copies, so the only shuffle
+carries narrow rows.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def order_summary(orders: DataFrame) -> DataFrame:
         _o("created_at.date").alias("created_at"),
         _o("status.data.name").alias("status"),
         F.coalesce(F.size(_o("spreadsheet.data")), F.lit(0)).alias("line_count"),
-    )
+    ).distinct()
 
 
 def filter_paid(summary: DataFrame, statuses: Sequence[str] = PAID) -> DataFrame:
@@ -128,7 +129,7 @@ def order_headers(orders: DataFrame, source_tz: str = "UTC") -> DataFrame:
     raw = orders.select(
         "fetch_id", "page_no", "order_pos", "batch_start", "batch_end", "fetched_at",
         *[c.alias(n) for n, c in raw_header(source_tz).items()],
-    )
+    ).distinct()
     typed = typed_values(source_tz)
     typed.pop("quantity")
     return raw.select("*", *[c.alias(n) for n, c in typed.items()])
@@ -155,7 +156,7 @@ def optional_coupon(orders: DataFrame) -> DataFrame:
         "order_pos",
         coupon_code(_o("promocode.data")).alias("coupom_code"),
         parse_amount(_o("value_discount")).alias("coupom_value"),
-    )
+    ).distinct()
 
 
 def explode_order_lines(orders: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def explode_order_lines(orders: DataFrame) -> DataFrame:
         F.col("line.sku").alias("kit_sku"),
         F.col("line.product").alias("kit_name"),
         parse_int(F.col("line.quantity")).alias("quantity"),
-    )
+    ).distinct()
 
 
 def order_lines(
@@ -190,10 +191,14 @@ def order_lines(
     """
     status = _o("status.data.name")
     src = orders if statuses is None else orders.filter(status.isin(list(statuses)))
-    exploded = src.select(
+    # Copies go before the lines are spread out, while order values are there once.
+    headers = src.select(
         "fetch_id", "page_no", "order_pos", "batch_start", "batch_end", "fetched_at",
         *[c.alias(n) for n, c in raw_header(source_tz).items()],
-        F.posexplode(_o("spreadsheet.data")).alias("line_pos", "line"),
+        _o("spreadsheet.data").alias("lines"),
+    ).distinct()
+    exploded = headers.select(
+        *[c for c in headers.columns if c != "lines"], F.posexplode("lines").alias("line_pos", "line")
     )
     typed = typed_values(source_tz)
     return exploded.select(

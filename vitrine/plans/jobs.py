@@ -35,7 +35,7 @@ from vitrine.operators.loads import (
 from vitrine.operators.repairs import merge_split_customers, split_retried_orders, text_nan_to_null
 from vitrine.operators.windows import backfill_windows as window_plan
 from vitrine.operators.windows import previous_day_window, window_of
-from vitrine.plans import reports
+from vitrine.plans import history, reports
 from vitrine.plans.catalog import (
     catalog_steps,
     init_warehouse,
@@ -654,6 +654,24 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(backfill_orders(spark, root))
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers order again, by month of first purchase, after a backfill."""
+    return reports.customer_cohorts(backfill_orders(spark, root))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's contact versions after this feed's batches, with their periods."""
+    store = create_store(
+        spark, new_run_dir(spark, "history"), {"customers": tables.table_path(root, "warehouse_customers")}, {},
+        {"customer_versions": history.VERSIONS},
+    )
+    history.start_history(store)
+    _, contacts = ops.split_contact_columns(_paid_lines(spark, root))
+    contacts = ops.first_customer_per_batch(contacts).checkpoint(eager=True)
+    history.record_contacts(store, contacts, "feed")
+    return history.contact_history(store)
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of a backfill: lines in = loaded + rejected + skipped."""
     return reconciliation(_order_load(spark, root))
@@ -698,10 +716,14 @@ def _staged(spark: SparkSession, root: str, name: str) -> StagingArea:
     return area
 
 
-def stage_order_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Write each batch's staged order-line and customer files; count their rows."""
-    counts, _ = staging.stage_order_batches(tables.pages(spark, root), _area(spark, "stage"))
-    return counts.select("batch_start", "batch_end", "kind", F.col("row_count").cast("long"))
+def stage_order_batches(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Write each batch's staged order-line and customer files; count their rows.
+
+    Unreadable pages go to a quarantine.
+    """
+    counts, unreadable = staging.stage_order_batches(tables.pages(spark, root), _area(spark, "stage"))
+    counts = counts.select("batch_start", "batch_end", "kind", F.col("row_count").cast("long"))
+    return _reported(counts, report_dir, unreadable_pages=unreadable)
 
 
 def order_csv_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -731,12 +753,11 @@ def resolved_csv_sink(spark: SparkSession, root: str) -> DataFrame:
     return resolved.counts.select("batch_start", "batch_end", F.col("row_count").cast("long"))
 
 
-def order_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Staged order-line files read back with their declared types."""
-    area = _staged(spark, root, "order-scan")
-    return staged.order_csv_scan(spark, area.orders).rows.select(
-        "batch_start", "batch_end", *schemas.STAGED_LINE_COLUMNS
-    )
+def order_csv_scan(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Staged order-line files read back with their declared types; reports fields that don't convert."""
+    scanned = staged.order_csv_scan(spark, _staged(spark, root, "order-scan").orders)
+    rows = scanned.rows.select("batch_start", "batch_end", *schemas.STAGED_LINE_COLUMNS)
+    return _reported(rows, report_dir, unreadable_fields=scanned.rejects)
 
 
 def customer_csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -755,31 +776,34 @@ RESOLVED_SCAN_COLUMNS = [
 ]
 
 
-def resolved_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+def resolved_csv_scan(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
     """Key-resolved files read back; rows without an integer customer id are reported."""
-    area, resolved = _resolved(spark, root)
-    resolved.counts.count()
-    return staged.resolved_csv_scan(spark, area.resolved).rows.select(*RESOLVED_SCAN_COLUMNS)
+    area, _ = _resolved(spark, root)
+    scanned = staged.resolved_csv_scan(spark, area.resolved)
+    return _reported(scanned.rows.select(*RESOLVED_SCAN_COLUMNS), report_dir, lines_without_customer=scanned.rejects)
 
 
-def resolve_staged_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Staged lines with their customer id; writes the resolved files."""
+def resolve_staged_orders(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Staged lines with their customer id; writes the resolved files and reports unknown tax ids."""
     _, resolved = _resolved(spark, root)
-    resolved.counts.count()
-    return resolved.rows
+    return _reported(resolved.rows, report_dir, unknown_customers=resolved.unknown)
 
 
-def load_staged_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customers table after upserting every staged customer file."""
-    area = _staged(spark, root, "staged-customers")
-    return staging.load_staged_customers(tables.customers(spark, root), area).table
+def load_staged_customers(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The stored customers table after upserting every staged customer file; rejects go to a quarantine."""
+    load = staging.load_staged_customers(tables.customers(spark, root), _staged(spark, root, "staged-customers"))
+    out = new_run_dir(spark, "customers")
+    load.table.write.parquet(out)
+    return _reported(spark.read.parquet(out), report_dir, rejected_customers=load.rejects)
 
 
-def load_staged_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The orders table after appending every resolved staged line."""
-    area, resolved = _resolved(spark, root)
-    resolved.counts.count()
-    return staging.load_staged_lines(area, tables.orders(spark, root), _catalog(spark, root).kits).orders
+def load_staged_lines(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The stored orders table after appending every resolved staged line; rejects go to a quarantine."""
+    area, _ = _resolved(spark, root)
+    load = staging.load_staged_lines(area, tables.orders(spark, root), _catalog(spark, root).kits)
+    store = create_store(spark, new_run_dir(spark, "append"), {"orders": tables.table_path(root, "warehouse_lines")}, {})
+    store.commit("staged lines", whole={"kits": load.kits}, added={"orders": load.appended})
+    return _reported(store.table("orders"), report_dir, rejected_lines=load.rejected)
 
 
 # ---- warehouse tables ------------------------------------------------------

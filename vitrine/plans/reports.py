@@ -7,7 +7,7 @@ written several ways, which stored rows repeat or break the table rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import char_length, digits_only, wall_time_date
@@ -346,6 +346,29 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per month of first purchase and month since then.
+
+    Orders are summed per customer and month first, so a customer with very
+    many orders is a few rows by the time their first month is looked up.
+    """
+    monthly = whole_orders(orders).groupBy("customer_id", utc_month(F.col("order_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("revenue")
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cells = monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers", "orders", "revenue",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def first_seen_customers(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers that the contacts add, numbered as the upsert numbers them.
 

@@ -7,8 +7,10 @@
    writes 18-column resolved files.
 4. ``load_staged_lines`` appends the resolved lines, adding placeholder kits.
 
-Files are written sorted by arrival (a distributed range sort), so a batch's
-rows can be re-read in arrival order as (batch_start, file, position).
+Files are written sorted by batch and arrival (a distributed range sort), so a
+batch's rows can be re-read in arrival order as (batch_start, file, position).
+The sort starts with the folder columns: otherwise the writer would sort the
+rows by folder again, and a sort that spills to disk mixes up equal keys.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from vitrine.sources import staged
 
 BATCH = ["batch_start", "batch_end"]
 FILE_ORDER = ["batch_start", "_file", "_pos"]
+WRITE_ORDER = [*BATCH, *[c for c in schemas.LINE_ARRIVAL if c not in BATCH]]
 
 
 @dataclass(frozen=True)
@@ -62,14 +65,14 @@ def staged_lines(lines: DataFrame) -> DataFrame:
 def write_order_files(lines: DataFrame, path: str) -> DataFrame:
     """Order-line files per batch (19 columns, cpf first, quantity last)."""
     return staged.write_batches(
-        lines.orderBy(*schemas.LINE_ARRIVAL), path, schemas.STAGED_LINE_COLUMNS
+        lines.orderBy(*WRITE_ORDER), path, schemas.STAGED_LINE_COLUMNS
     )
 
 
 def write_customer_files(firsts: DataFrame, path: str) -> DataFrame:
     """Customer files per batch (name, phone, email, cpf)."""
     return staged.write_batches(
-        firsts.orderBy(*schemas.LINE_ARRIVAL), path, schemas.STAGED_CUSTOMER_COLUMNS
+        firsts.orderBy(*WRITE_ORDER), path, schemas.STAGED_CUSTOMER_COLUMNS
     )
 
 
@@ -113,7 +116,7 @@ def resolve_staged_orders(area: StagingArea, customers: DataFrame) -> Resolved:
     lines = _with_line_pos(staged.order_csv_scan(spark, area.orders).rows)
     resolved = resolve_customer_id(lines, customers)
     counts = staged.write_batches(
-        resolved.orderBy(*FILE_ORDER), area.resolved, schemas.RESOLVED_LINE_COLUMNS
+        resolved.orderBy(*BATCH, "_file", "_pos"), area.resolved, schemas.RESOLVED_LINE_COLUMNS
     )
     out = resolved.select("batch_start", "order_id", "line_pos", "kit_sku", "customer_id")
     unknown = resolved.filter(F.col("customer_id").isNull()).select(

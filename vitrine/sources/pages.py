@@ -2,8 +2,9 @@
 
 A fetch is one request run for one window (``batch_start``..``batch_end``);
 its pages 1..total_pages share a ``fetch_id``.  Landed rows repeated for the
-same (fetch_id, page_no) are byte-for-byte copies, so they are collapsed with a
-whole-row ``distinct`` (a hash aggregate with map-side combine, no sort).
+same (fetch_id, page_no) are byte-for-byte copies.  Bodies are parsed where they
+are read and copies are dropped afterwards, from the narrow rows a job keeps,
+so no body is ever shuffled.
 """
 
 from __future__ import annotations
@@ -18,8 +19,17 @@ from vitrine.functions import parse_int
 
 
 def read_order_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a landed-pages table (Parquet), keeping only the page columns."""
-    return spark.read.parquet(path).select(*schemas.PAGE_COLUMNS)
+    """Scan a landed-pages table (Parquet), keeping only the page columns.
+
+    Bodies are parsed by the tasks that read them.  A table so small that it has
+    fewer splits than the cluster has cores is dealt out over the cores first;
+    a larger one is never moved.
+    """
+    pages = spark.read.parquet(path).select(*schemas.PAGE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "fetch_id", "page_no")
+    return pages
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -80,23 +90,25 @@ def total_pages(meta: Column) -> Column:
 
 @dataclass
 class DecodedPages:
-    """Orders carried by valid pages, and the pages set aside."""
+    """Orders carried by valid pages, copies included, and the pages set aside."""
 
     orders: DataFrame
     quarantine: DataFrame
 
 
 def decode_pages(pages: DataFrame) -> DecodedPages:
-    """Split deduplicated pages into one row per order, plus a quarantine.
+    """Split landed pages into one row per order, plus a quarantine.
 
     ``orders`` has the page columns, ``order_pos`` (position in ``data`` from
-    0) and ``o``, the order parsed against ``schemas.ORDER``.  Pages whose body
-    is not JSON land in ``quarantine`` with reason ``invalid_json``.
+    0) and ``o``, the order parsed against ``schemas.ORDER``.  It still has the
+    orders of repeated pages: the operators of :mod:`vitrine.operators.orders`
+    drop them once they have chosen their columns.  Pages whose body is not
+    JSON land in ``quarantine``, each once, with reason ``invalid_json``.
     """
-    parsed = with_envelope(distinct_pages(pages))
+    parsed = with_envelope(pages.select(*schemas.PAGE_COLUMNS))
     # ``data`` is already null for invalid bodies, so no filter on ``valid`` is
     # needed.  The outer form matters: for a plain explode Spark infers a
-    # ``size(data) > 0`` filter and pushes it below the dedup, which would
+    # ``size(data) > 0`` filter and pushes it below the parse, which would
     # parse every body twice.
     orders = parsed.select(
         "fetch_id",
@@ -108,5 +120,5 @@ def decode_pages(pages: DataFrame) -> DecodedPages:
     ).filter(F.col("order_pos").isNotNull())
     quarantine = parsed.filter(~F.col("valid")).select(
         "fetch_id", "page_no", "batch_start", "batch_end", F.lit("invalid_json").alias("reason")
-    )
+    ).distinct()
     return DecodedPages(orders=orders, quarantine=quarantine)
