@@ -6,7 +6,11 @@ import pytest
 
 from tests.pages_fixture import body, order, page, pages_df
 from vitrine.operators.loads import insert_products
-from vitrine.plans import jobs
+from vitrine import schemas
+from vitrine.operators.orders import order_lines
+from vitrine.plans import jobs, staging
+from vitrine.plans.staging import StagingArea
+from vitrine.sources import staged
 from vitrine.sources.pages import decode_pages
 
 
@@ -33,7 +37,7 @@ def test_report_can_be_read(spark, sf0001, tmp_path, job, report, column):
     rows = spark.read.parquet(f"{tmp_path}/{report}")
     assert column in rows.columns
     if report not in ("unreadable_tokens", "digit_tokens", "rejected_kits", "incomplete_fetches", "rejected_products", "rejected_edges",
-                      "unreadable_fields"):
+                      "unreadable_fields", "lines_without_customer", "unknown_customers"):
         assert rows.count() > 0
 
 
@@ -55,3 +59,15 @@ def test_only_whole_json_bodies_are_decoded(spark):
     decoded = decode_pages(pages_df(spark, [page(n, *day, 1, "2024-03-05 00:00:00", b) for n, b in enumerate(bodies)]))
     assert sorted(r["fetch_id"] for r in decoded.orders.collect()) == [0, 1]
     assert sorted(r["fetch_id"] for r in decoded.quarantine.collect()) == list(range(2, len(bodies)))
+
+
+def test_staged_lines_of_unknown_customers_are_reported(spark, tmp_path):
+    pages = pages_df(spark, [page(1, "2024-03-04", "2024-03-10", 1, "2024-03-11 08:00:00", body([order(1, cpf="1"), order(2, cpf="2")]))])
+    area = StagingArea(str(tmp_path))
+    staging.write_order_files(order_lines(decode_pages(pages).orders), area.orders)
+    customers = spark.createDataFrame([(5, "Um", "u", "1", None)], schemas.CUSTOMERS)
+    resolved = staging.resolve_staged_orders(area, customers)
+    assert [(r["order_id"], r["cpf"]) for r in resolved.unknown.collect()] == [(2, "2")]
+    scanned = staged.resolved_csv_scan(spark, area.resolved)
+    assert [(r["order_id"], r["customer_id"]) for r in scanned.rows.collect()] == [(1, 5)]
+    assert [(r["order_id"], r["reason"]) for r in scanned.rejects.collect()] == [(2, "customer_id_not_integer")]
