@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.operators import catalog as cat
+from vitrine.operators import linked
 from vitrine.operators import orders as ops
+from vitrine.operators.baskets import frequent_sets
 from vitrine.operators.constraints import check_row_constraints, orphans, route_rejects
 from vitrine.operators.keys import max_value, number_rows
 from vitrine.operators.loads import (
@@ -42,12 +44,15 @@ from vitrine.plans.catalog import (
     load_catalog,
     write_catalog_load,
 )
+from vitrine.plans.demand import forecast_demand
+from vitrine.plans.erasure import erase_customers
 from vitrine.plans.lasting import catch_up, load_day
 from vitrine.plans.orders import load_daily_orders, load_orders, reconciliation, write_order_load
 from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS
 from vitrine.plans import staging
+from vitrine.plans.profile import field_profile
 from vitrine.plans.staging import StagingArea
-from vitrine.session import new_run_dir
+from vitrine.session import new_run_dir, shared_dir
 from vitrine.sources import staged, tables, warehouse
 from vitrine.sources.store import WarehouseStore, create_store
 from vitrine.sources.pages import decode_pages, distinct_pages, page_keys
@@ -193,6 +198,11 @@ def previous_day_window_pages(spark: SparkSession, root: str, run_date: str = "2
     )
 
 
+def order_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed orders by path and JSON type, to show changes of the API."""
+    return field_profile(tables.pages(spark, root))
+
+
 def late_paid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Paid orders that a window's first fetch missed and a refetch brought."""
     pages = tables.pages(spark, root)
@@ -320,6 +330,24 @@ def customer_contact_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.contact_changes(tables.customers(spark, root), after)
 
 
+def linked_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that share an e-mail or phone, over all contact data ever seen of them."""
+    shared_dir(spark)
+    lines = _paid_lines(spark, root).select(*ops.CONTACT_COLUMNS, "batch_end", "fetched_at").checkpoint()
+    contacts = tables.customers(spark, root).select("cpf", "email", "phone").unionByName(lines.select("cpf", "email", "phone"))
+    return linked.linked_customers(_upserted(spark, root, lines).table.checkpoint(), contacts)
+
+
+def erase_customers_job(
+    spark: SparkSession, root: str, asked: str = "id % 20 = 0", report_dir: str | None = None
+) -> DataFrame:
+    """The orders of the landed pages after erasing the customers for whom the condition ``asked`` holds."""
+    shared_dir(spark)
+    customers = _upserted(spark, root, _paid_lines(spark, root)).table.checkpoint()
+    out = report_dir or new_run_dir(spark, "erased")
+    return erase_customers(tables.pages(spark, root), customers, F.expr(asked), out)
+
+
 def tax_id_variants(spark: SparkSession, root: str) -> DataFrame:
     """Tax ids that arrive in more than one written form."""
     return reports.tax_id_variants(_paid_lines(spark, root).select("cpf"), tables.customers(spark, root))
@@ -591,6 +619,15 @@ def backfill_orders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def backfill_orders_store(spark: SparkSession, root: str) -> WarehouseStore:
+    """A lasting warehouse with the customers, kits and orders that a backfill leaves."""
+    out = new_run_dir(spark, "backfill")
+    orders = write_order_load(_order_load(spark, root), tables.orders(spark, root), out)
+    store = create_store(spark, new_run_dir(spark, "warehouse"), {name: f"{out}/{name}" for name in ("customers", "kits")}, {})
+    store.commit("backfill", whole={"orders": orders})
+    return store
+
+
 def load_daily_orders_job(spark: SparkSession, root: str, run_date: str = "2024-12-27") -> DataFrame:
     """The orders table after loading the day before ``run_date``."""
     base = tables.orders(spark, root)
@@ -672,6 +709,16 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return history.contact_history(store)
 
 
+def new_kit_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of SKUs often ordered together, after a backfill."""
+    return frequent_sets(backfill_orders(spark, root))
+
+
+def forecast_product_demand(spark: SparkSession, root: str, first_week: str = "2024-10-28") -> DataFrame:
+    """Forecast and actual units of each product in the eight weeks from ``first_week`` on."""
+    return forecast_demand(backfill_orders(spark, root), _catalog(spark, root).kits_content, first_week)
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of a backfill: lines in = loaded + rejected + skipped."""
     return reconciliation(_order_load(spark, root))
