@@ -98,3 +98,15 @@ def test_tables_are_drawn_from_their_exact_distribution():
         chance = (np.arange(20_000) + 0.5) / 20_000
         drawn = draw_tables(np.full(20_000, 4), np.full(20_000, weight), chance)
         assert np.allclose(np.bincount(drawn, minlength=5)[1:] / 20_000, odds / odds.sum(), atol=1e-3)
+
+
+def test_the_same_rows_give_the_same_model(spark):
+    """Made-up texts, read in two orders; of a document's two grades the lowest counts."""
+    words = ["calm", "sea", "buy", "now", "tree", "rude"]
+    docs = [(n, " ".join(words[(n * k) % 6] for k in range(1, 9))) for n in range(300)]
+    labels = [(n, n % 3) for n in range(300)] + [(2, 0)]
+    models = []
+    for order in (1, -1):
+        texts = spark.createDataFrame(docs[::order], "doc_id long, text string").repartition(3 + order)
+        models.append(train(texts, spark.createDataFrame(labels[::order], "doc_id long, grade int")))
+    assert (models[0].weights == models[1].weights).all() and (models[0].thresholds == models[1].thresholds).all()

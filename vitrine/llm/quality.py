@@ -109,13 +109,17 @@ def fit(grades: np.ndarray, rows: list[np.ndarray], min_docs: int = 8) -> Ordina
 
 
 def train(docs: DataFrame, grades: DataFrame, max_rows: int = 12_000) -> OrdinalModel:
-    """Fit a model on up to ``max_rows`` graded documents (doc_id, grade)."""
+    """Fit a model on up to ``max_rows`` graded documents (doc_id, grade).
+
+    Of several grades of one document the lowest counts.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = TokenFeatures()
         for batch in batches:
-            found = [features(t or "", tokens) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["grade", "features"])
+            found = [np.sort(features(t or "", tokens)) for t in batch.column(2).to_pylist()]
+            found = pa.array(found, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["place", "grade", "features"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(g, np.array(f, np.int32)) for b in batches for g, f in zip(*(c.to_pylist() for c in b.columns))]
@@ -125,13 +129,16 @@ def train(docs: DataFrame, grades: DataFrame, max_rows: int = 12_000) -> Ordinal
                 [pa.array([model.weights.tobytes()]), pa.array([model.thresholds.tobytes()])], ["weights", "thresholds"]
             )
 
-    grades = grades.select("doc_id", F.col("grade").cast("int")).dropna().dropDuplicates(["doc_id"])
-    grades = grades.where(F.col("grade").between(0, GRADES - 1))
+    grades = grades.select("doc_id", F.col("grade").cast("int")).where(F.col("grade").between(0, GRADES - 1))
+    grades = grades.where("doc_id is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     sample = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # The sample is bounded by max_rows, so it can go to every task.
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("grade", "text")
-    rows = stored(rows.mapInArrow(extract, "grade int, features array<int>"), "graded-features")
-    model = rows.repartition(1).mapInArrow(learn, "weights binary, thresholds binary").first()
+    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
+    rows = rows.select(F.xxhash64("doc_id").alias("place"), "grade", "text")
+    rows = stored(rows.mapInArrow(extract, "place long, grade int, features array<int>"), "graded-features")
+    # Training depends on the order of its rows, so it is fixed: the same input always gives the same model.
+    rows = rows.repartition(1).sortWithinPartitions("place", "grade", "features").select("grade", "features")
+    model = rows.mapInArrow(learn, "weights binary, thresholds binary").first()
     if model is None:
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.full(GRADES - 1, -50.0))
     return OrdinalModel(np.frombuffer(model[0], np.float32), np.frombuffer(model[1]))
