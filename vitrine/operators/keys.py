@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned window runs on one task, and
 ``monotonically_increasing_id`` depends on the partitioning.  Instead the rows
 are range-partitioned and sorted by the arrival key (a distributed sort that
-also splits any hot key, since the key is unique per row), checkpointed to the
+also splits any hot key, since the key is unique per row), written to the
 shared folder so a lost executor cannot re-partition them differently, and
 numbered as ``start + rows in earlier partitions + position in partition``.
 Only one count per partition reaches the driver.
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import shared_dir
+from vitrine.session import pinned
 
 
 def number_rows(
@@ -31,14 +31,13 @@ def number_rows(
     on every run; then they are also independent of the partition count.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    ordered = df.orderBy(*order_by).checkpoint(eager=True)
     pid = F.spark_partition_id()
-    tagged = ordered.select(
+    tagged = df.orderBy(*order_by).select(
         "*",
         pid.alias("_rownum_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_rownum_pos"),
     )
+    tagged = pinned(tagged, "numbered")
     counts = sorted(
         (r["_rownum_pid"], r["count"]) for r in tagged.groupBy("_rownum_pid").count().collect()
     )
@@ -47,7 +46,7 @@ def number_rows(
         offsets.append((p, running))
         running += n
     if not offsets:
-        return ordered.withColumn(id_col, F.lit(None).cast("long")).limit(0)
+        return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
     offset_df = spark.createDataFrame(offsets, "_rownum_pid int, _rownum_offset long")
     # One row per partition: a size-bounded broadcast.
     return (

@@ -30,7 +30,7 @@ class Loaded:
 
 
 def upsert_customers(
-    current: DataFrame, incoming: DataFrame, arrival: Sequence[str] = LINE_ARRIVAL
+    current: DataFrame, incoming: DataFrame, arrival: Sequence[str] = LINE_ARRIVAL, start_after: int | None = None
 ) -> Loaded:
     """Merge contact rows into the customers table by tax id.
 
@@ -40,7 +40,11 @@ def upsert_customers(
     keep their id, new ones get dense ids after the largest existing id in the
     order of their first valid row.  The per-cpf reduction is an aggregate, so
     a customer present in every batch is combined map-side before the shuffle.
+    ``current`` may be only the customers that ``incoming`` names, if
+    ``start_after`` is the largest id of the whole table.
     """
+    if start_after is None:
+        start_after = max_value(current, "id")
     checked = incoming.withColumn("reasons", rule_list(customer_rules()))
     rejects = checked.filter(F.size("reasons") > 0)
     valid = checked.filter(F.size("reasons") == 0)
@@ -61,7 +65,7 @@ def upsert_customers(
         "id", *attrs, "cpf", "_first", batch, touched.alias("_touched")
     )
     fresh = merged.filter(F.col("id").isNull()).select(*attrs, "cpf", "_first", batch)
-    numbered = number_rows(fresh, ["_first", "cpf"], max_value(current, "id"))
+    numbered = number_rows(fresh, ["_first", "cpf"], start_after)
     table = kept.select(*CUSTOMER_COLUMNS).unionByName(numbered.select(*CUSTOMER_COLUMNS))
     touched_rows = (
         kept.filter("_touched")
@@ -115,30 +119,39 @@ def overlong_kits(lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_order_ids(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+def loaded_order_ids(orders: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Order numbers in ``orders``, on request only those that ``among`` has too."""
+    ids = orders.select("order_id").filter(F.col("order_id").isNotNull())
+    if among is not None:
+        ids = ids.join(among.select("order_id").distinct(), "order_id", "left_semi")
+    return ids.distinct()
 
 
-def skip_loaded_orders(incoming: DataFrame, orders: DataFrame) -> DataFrame:
-    """Drop orders already in ``orders`` or met earlier in arrival order."""
-    return first_order_occurrence(incoming).join(
-        loaded_order_ids(orders), "order_id", "left_anti"
-    )
+def skip_loaded_orders(incoming: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Drop orders whose number is in ``loaded`` or was met earlier in arrival order.
+
+    Stored orders go first: the rest is then already grouped by order number.
+    """
+    numbered = incoming.filter(F.col("order_id").isNotNull()).join(loaded, "order_id", "left_anti")
+    return first_order_occurrence(numbered).unionByName(incoming.filter(F.col("order_id").isNull()))
 
 
 def append_order_lines(
-    current: DataFrame, incoming: DataFrame, skip_loaded: bool = False
+    current: DataFrame, incoming: DataFrame, skip_loaded: bool = False, loaded: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(next orders table, appended rows).
 
     New ids continue after the largest existing id, dense in line arrival
     order.  With ``skip_loaded`` an order already stored, or met earlier among
     the incoming lines, is skipped whole, which makes a rerun add nothing.
+    ``loaded`` are the stored order numbers where the caller knows them.
     """
+    # Only these columns are shuffled and sorted.
+    incoming = incoming.select(*[c for c in ORDER_COLUMNS if c != "id"], *LINE_ARRIVAL, "batch_end")
     if skip_loaded:
-        incoming = skip_loaded_orders(incoming, current)
+        incoming = skip_loaded_orders(incoming, loaded_order_ids(current) if loaded is None else loaded)
     appended = number_rows(incoming, LINE_ARRIVAL, max_value(current, "id")).select(
-        *ORDER_COLUMNS, *[c for c in LINE_ARRIVAL if c not in ORDER_COLUMNS], "batch_end"
+        *ORDER_COLUMNS, *LINE_ARRIVAL, "batch_end"
     )
     table = current.select(*ORDER_COLUMNS).unionByName(appended.select(*ORDER_COLUMNS))
     return table, appended

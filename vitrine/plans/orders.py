@@ -1,7 +1,7 @@
 """Order loads: landed pages -> customers, placeholder kits and order lines.
 
 One plan covers every window at once: the batch is a column, not a loop.
-The prepared lines are checkpointed once to the shared folder, because they
+The prepared lines are written once to the shared folder, because they
 feed the customer upsert, the key resolution, the placeholder kits and the
 append, and parsing the JSON bodies is the costliest step.
 """
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import orders as ops
 from vitrine.operators.constraints import check_row_constraints
+from vitrine.operators.keys import max_value
 from vitrine.operators.loads import (
     add_placeholder_kits,
     append_order_lines,
+    loaded_order_ids,
     overlong_kits,
     resolve_customer_id,
     upsert_customers,
 )
-from vitrine.schemas import LINE_ARRIVAL, ORDER_COLUMNS, ORDERS
-from vitrine.session import shared_dir
+from vitrine.schemas import CUSTOMER_COLUMNS, LINE_ARRIVAL, ORDER_COLUMNS, ORDERS
+from vitrine.session import pinned
 from vitrine.sources.pages import decode_pages
 from vitrine.sources.warehouse import commit_batches
 
@@ -46,19 +48,18 @@ class OrderLoad:
 
 
 def prepare_lines(pages: DataFrame, source_tz: str = "UTC", checkpoint: bool = True):
-    """Decode pages into prepared paid lines (checkpointed) and page rejects."""
+    """Decode pages into prepared paid lines (written once) and page rejects."""
     decoded = decode_pages(pages)
     lines = ops.order_lines(decoded.orders, ops.PAID, source_tz)
     if checkpoint:
-        shared_dir(lines.sparkSession)
-        lines = lines.checkpoint(eager=True)
+        lines = pinned(lines, "lines")
     return lines, decoded.quarantine
 
 
-def upsert_feed_customers(lines: DataFrame, customers: DataFrame):
+def upsert_feed_customers(lines: DataFrame, customers: DataFrame, start_after: int | None = None):
     """Upsert the contacts of prepared lines (first row per batch and cpf)."""
     _, contacts = ops.split_contact_columns(lines)
-    return upsert_customers(customers, ops.first_customer_per_batch(contacts))
+    return upsert_customers(customers, ops.first_customer_per_batch(contacts), start_after=start_after)
 
 
 @dataclass
@@ -74,11 +75,14 @@ def load_lines(
     lines: DataFrame, customers: DataFrame, orders: DataFrame, kits: DataFrame
 ) -> LineLoad:
     """Resolve, check and append prepared lines against a customers table."""
-    resolved = check_row_constraints(resolve_customer_id(lines, customers))
+    # The lines by outcome feed the append, the quarantine and the reports.
+    resolved = pinned(check_row_constraints(resolve_customer_id(lines, customers)), "resolved")
     passing = resolved.filter(F.size("violations") == 0)
     rejected = resolved.filter(F.size("violations") > 0).withColumn("reasons", F.col("violations"))
     kits_next = add_placeholder_kits(kits, lines)
-    orders_next, appended = append_order_lines(orders, passing, skip_loaded=True)
+    orders_next, appended = append_order_lines(
+        orders, passing, skip_loaded=True, loaded=loaded_order_ids(orders, lines)
+    )
     return LineLoad(
         kits=kits_next, orders=orders_next, lines=resolved, appended=appended, rejected_lines=rejected
     )
@@ -102,12 +106,16 @@ def load_orders(
     lines of earlier loads that lacked only their customer; they are tried again.
     """
     lines, rejected_pages = prepare_lines(pages, source_tz)
-    upsert = upsert_feed_customers(lines, customers)
+    fresh = lines
     if waiting is not None:
         lines = lines.unionByName(waiting)
-    # The next customers table feeds the key lookup and the write: pin it once.
-    customers_next = upsert.table.checkpoint(eager=True)
-    loaded = load_lines(lines, customers_next, orders, kits)
+    # Only customers that the lines name are compared, so a small load into a large table stays small.
+    named = lines.select("cpf").distinct()
+    upsert = upsert_feed_customers(fresh, customers.join(named, "cpf", "left_semi"), max_value(customers, "id"))
+    # They feed the key lookup and the write: pin them once.
+    found = pinned(upsert.table, "customers")
+    customers_next = found.unionByName(customers.join(named, "cpf", "left_anti").select(*CUSTOMER_COLUMNS))
+    loaded = load_lines(lines, found, orders, kits)
     return OrderLoad(
         customers=customers_next,
         kits=loaded.kits,
