@@ -32,7 +32,10 @@ def split_retried_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     numbered = number_rows(orders.where("order_id is not null").select("order_id", "id"), ["id"], 0, "place")
     run = F.col("place") - F.row_number().over(Window.partitionBy("order_id").orderBy("place"))
-    runs = numbered.select("id", run.alias("run"))
+    runs = numbered.select("order_id", "id", run.alias("run"))
+    # Only an order with several runs can have a copy.
+    several = runs.groupBy("order_id").agg(F.min("run").alias("first"), F.max("run").alias("last")).where("first < last")
+    runs = runs.join(several, "order_id", "left_semi").drop("order_id")
     values = F.struct(*[c for c in ORDER_COLUMNS if c != "id"])
     bags = orders.join(runs, "id").groupBy("order_id", "run").agg(
         F.array_sort(F.collect_list(values)).alias("rows"), F.collect_list("id").alias("ids")
