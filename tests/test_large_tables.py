@@ -23,6 +23,16 @@ def many_pages(spark, n=300):
     return pages_df(spark, [page(i, "2024-03-04", "2024-03-04", 1, "2024-03-05T01:00:00", text) for i in range(n)])
 
 
+def test_field_profile_hands_python_few_pages_at_once(spark, monkeypatch):
+    def sizes(batches):
+        for b in batches:
+            yield pd.DataFrame([(1, 1, None, "size", str(len(b)), 1, 1)], columns=[c.split()[0] for c in profile.PAGE_PROFILE.split(", ")])
+
+    monkeypatch.setattr(profile, "_profile_pages", sizes)
+    found = [int(r["json_type"]) for r in profile.field_profile(many_pages(spark).coalesce(1)).collect()]
+    assert max(found) <= PAGES_AT_ONCE
+
+
 def test_appended_lines_are_sorted_without_unused_columns(spark, monkeypatch):
     seen, pinned = [], keys.pinned
     monkeypatch.setattr(keys, "pinned", lambda df, name: seen.append(df.columns) or pinned(df, name))

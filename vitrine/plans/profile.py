@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import pages_at_once, pinned
+
 JSON_TYPES = {
     dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null",
 }
@@ -73,9 +75,12 @@ def field_profile(pages: DataFrame) -> DataFrame:
     shuffled, to drop those of pages stored twice and to sum the rest.
     """
     landed = pages.select("fetch_id", "page_no", "batch_start", "body")
-    return landed.mapInPandas(_profile_pages, PAGE_PROFILE).distinct().groupBy("path", "json_type").agg(
+    fields = landed.mapInPandas(_profile_pages, PAGE_PROFILE).distinct()
+    profile = fields.groupBy("path", "json_type").agg(
         F.sum("orders").alias("orders"),
         F.sum("value_count").alias("value_count"),
         F.min("batch_start").alias("first_batch"),
         F.max("batch_start").alias("last_batch"),
     )
+    with pages_at_once(pages.sparkSession):
+        return pinned(profile, "profile")
