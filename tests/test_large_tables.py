@@ -33,6 +33,18 @@ def test_field_profile_hands_python_few_pages_at_once(spark, monkeypatch):
     assert max(found) <= PAGES_AT_ONCE
 
 
+def test_erasure_hands_python_few_pages_at_once(spark, monkeypatch, tmp_path):
+    @F.pandas_udf(StringType())
+    def sizes(bodies: pd.Series, positions: pd.Series, aliases: pd.Series) -> pd.Series:
+        return pd.Series([str(len(bodies))] * len(bodies))
+
+    monkeypatch.setattr(erasure, "_erased_bodies", sizes)
+    customers = spark.createDataFrame([(1, "A", "a@example.com", "1", None)], "id long, name string, email string, cpf string, phone string")
+    erasure.erase_customers(many_pages(spark).coalesce(1), customers, F.lit(True), str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out/order_pages"))
+    assert max(int(r["body"]) for r in written.collect()) <= PAGES_AT_ONCE
+
+
 def test_appended_lines_are_sorted_without_unused_columns(spark, monkeypatch):
     seen, pinned = [], keys.pinned
     monkeypatch.setattr(keys, "pinned", lambda df, name: seen.append(df.columns) or pinned(df, name))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from vitrine.functions import digits_only
 from vitrine.operators import orders as ops
 from vitrine.schemas import CUSTOMER_COLUMNS, PAGE_COLUMNS
-from vitrine.session import shared_dir
+from vitrine.session import pages_at_once, shared_dir
 from vitrine.sources.pages import decode_pages, with_envelope
 
 PAGE = ["fetch_id", "page_no"]
@@ -75,7 +75,9 @@ def erase_customers(pages: DataFrame, customers: DataFrame, asked: Column, out:
     checked = with_envelope(pages.select(*PAGE_COLUMNS)).select(*PAGE_COLUMNS, "valid")
     body = F.when(F.col("valid"), F.col("body")).otherwise("")
     edited = checked.withColumn("body", body).join(edits, PAGE, "left")
-    edited.withColumn("body", _erased_bodies("body", "positions", "aliases")).select(*PAGE_COLUMNS).write.parquet(f"{out}/order_pages")
+    edited = edited.withColumn("body", _erased_bodies("body", "positions", "aliases")).select(*PAGE_COLUMNS)
+    with pages_at_once(spark):
+        edited.write.parquet(f"{out}/order_pages")
 
     rows = customers.withColumn("digits", digits_only(F.col("cpf"))).join(erased, "digits", "left")
     kept = [c if c == "id" else F.when(F.col("alias").isNull(), F.col(c)).alias(c) for c in CUSTOMER_COLUMNS]
