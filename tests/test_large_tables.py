@@ -45,6 +45,12 @@ def test_erasure_hands_python_few_pages_at_once(spark, monkeypatch, tmp_path):
     assert max(int(r["body"]) for r in written.collect()) <= PAGES_AT_ONCE
 
 
+def test_backfilled_store_leaves_stored_orders_where_they_are(spark, sf0001):
+    store = jobs.backfill_orders_store(spark, sf0001)
+    assert tables.table_path(sf0001, "warehouse_lines") in [r["path"] for r in store.records()]
+    assert rows_of(store.table("orders")) == rows_of(jobs.backfill_orders(spark, sf0001))
+
+
 def test_appended_lines_are_sorted_without_unused_columns(spark, monkeypatch):
     seen, pinned = [], keys.pinned
     monkeypatch.setattr(keys, "pinned", lambda df, name: seen.append(df.columns) or pinned(df, name))

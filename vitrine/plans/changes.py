@@ -12,21 +12,23 @@ from vitrine.operators.loads import add_placeholder_kits, overlong_kits, resolve
 from vitrine.plans.lasting import LINE_KEYS
 from vitrine.plans.orders import upsert_feed_customers
 from vitrine.schemas import ORDER_COLUMNS
-from vitrine.session import shared_dir
+from vitrine.session import pinned, shared_dir
 from vitrine.sources.store import WarehouseStore
 
 OCCURRENCE = ["fetched_at", "fetch_id", "page_no", "order_pos"]
 LINE_VALUES = [c for c in ORDER_COLUMNS if c != "id"]
 
 
-def changed_orders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Order numbers whose rows differ between two tables, ids aside.
+def changed_orders(stored: DataFrame, delivered: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Those of the order ``numbers`` whose rows differ between two tables, ids aside.
 
     Equal rows are counted on both sides, so repeats matter and order doesn't,
     and no order's rows have to meet in one place.
     """
     both = stored.select(*LINE_VALUES, F.lit(1).alias("n")).unionByName(delivered.select(*LINE_VALUES, F.lit(-1).alias("n")))
-    return both.groupBy(*LINE_VALUES).agg(F.sum("n").alias("n")).where("n != 0").select("order_id").distinct()
+    return both.groupBy(*LINE_VALUES).agg(F.sum("n").alias("n")).where("n != 0").select("order_id").distinct().join(
+        numbers, "order_id", "left_semi"
+    )
 
 
 def sync_orders(store: WarehouseStore, delivered: DataFrame, label: str, source_tz: str = "UTC") -> None:
@@ -44,15 +46,15 @@ def sync_orders(store: WarehouseStore, delivered: DataFrame, label: str, source_
     numbered = ops.order_summary(delivered).where("number is not null")
     latest = numbered.groupBy("number").agg(F.max(F.struct(*OCCURRENCE)).alias("at")).select("number", "at.*").checkpoint()
     lines = ops.order_lines(delivered, ops.PAID, source_tz)
-    lines = lines.join(latest.drop("number"), OCCURRENCE, "left_semi").checkpoint()
+    lines = pinned(lines.join(latest.drop("number"), OCCURRENCE, "left_semi"), "lines")
 
     upsert = upsert_feed_customers(lines, store.table("customers"))
-    customers = upsert.table.checkpoint()
-    checked = check_row_constraints(resolve_customer_id(lines, customers)).checkpoint()
+    customers = pinned(upsert.table, "customers")
+    checked = pinned(check_row_constraints(resolve_customer_id(lines, customers)), "checked")
     valid = checked.where(F.size("violations") == 0)
-    known = orders.join(latest.select(F.col("number").alias("order_id")), "order_id", "left_semi")
-    changed = changed_orders(known, valid).checkpoint()
-    added = number_rows(valid.join(changed, "order_id", "left_semi"), ["order_id", "line_pos"], max_value(orders, "id"))
+    changed = changed_orders(orders, valid, latest.select(F.col("number").alias("order_id"))).checkpoint()
+    added = valid.join(changed, "order_id", "left_semi").select(*LINE_VALUES, "line_pos")
+    added = number_rows(added, ["order_id", "line_pos"], max_value(orders, "id"))
     kept = orders.join(changed, "order_id", "left_anti")
     rejected = checked.where(F.size("violations") > 0).withColumnRenamed("violations", "reasons")
     store.commit(
