@@ -31,6 +31,7 @@ from vitrine.operators.loads import (
     upsert_customers,
 )
 from vitrine.plans.orders import prepare_lines
+from vitrine.session import pinned
 from vitrine.sources import staged
 
 BATCH = ["batch_start", "batch_end"]
@@ -137,17 +138,19 @@ def load_staged_lines(area: StagingArea, orders: DataFrame, kits: DataFrame) ->
     """Append the resolved lines: placeholders first, rejects aside, loaded orders skipped."""
     spark = orders.sparkSession
     scanned = staged.resolved_csv_scan(spark, area.resolved)
-    checked = check_row_constraints(scanned.rows)
+    # The files are read once for the placeholders, the append and the rejects.
+    checked = pinned(check_row_constraints(scanned.rows), "checked")
     passing = checked.filter(F.size("violations") == 0)
     rejected = checked.filter(F.size("violations") > 0).select(
         *BATCH, "order_id", F.col("violations").alias("reasons")
     ).unionByName(
         scanned.rejects.select(*BATCH, "order_id", F.array("reason").alias("reasons"))
     )
-    kits_next = add_placeholder_kits(kits, scanned.rows)
+    kits_next = add_placeholder_kits(kits, checked)
     fresh = ops.first_order_occurrence(passing, occurrence=BATCH).join(
         loaded_order_ids(orders), "order_id", "left_anti"
     )
+    fresh = fresh.select(*[c for c in schemas.ORDER_COLUMNS if c != "id"], *FILE_ORDER)
     appended = number_rows(fresh, FILE_ORDER, max_value(orders, "id"))
     table = orders.select(*schemas.ORDER_COLUMNS).unionByName(
         appended.select(*schemas.ORDER_COLUMNS)
