@@ -45,6 +45,14 @@ def test_erasure_hands_python_few_pages_at_once(spark, monkeypatch, tmp_path):
     assert max(int(r["body"]) for r in written.collect()) <= PAGES_AT_ONCE
 
 
+def test_restarted_backfill_parses_no_page_again(spark, sf0001, tmp_path):
+    run, pages = BackfillRun(str(tmp_path)), tables.pages(spark, sf0001)
+    rest = tables.customers(spark, sf0001), tables.orders(spark, sf0001), load_catalog(tables.sheet_rows(spark, sf0001)).kits, run
+    assert not run_backfill(pages, *rest, windows_per_commit=64, max_commits=1)
+    assert run_backfill(pages.limit(0), *rest, windows_per_commit=64)
+    assert rows_of(final_orders(spark, run, rest[1])) == rows_of(jobs.backfill_orders(spark, sf0001))
+
+
 def test_backfilled_store_leaves_stored_orders_where_they_are(spark, sf0001):
     store = jobs.backfill_orders_store(spark, sf0001)
     assert tables.table_path(sf0001, "warehouse_lines") in [r["path"] for r in store.records()]

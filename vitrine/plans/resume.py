@@ -2,8 +2,9 @@
 
 The run has two phases, each committed before the next starts:
 
-1. Customers: the contacts of every window are upserted in one job and the
-   resulting table is written; an empty marker then records the phase.
+1. Customers: the pages' lines are prepared and written, the contacts of every
+   window are upserted in one job and the resulting table is written; a marker
+   then records the phase and where the lines are, so a restart parses no page again.
 2. Lines: windows are taken in ``batch_start`` order, a group of windows per
    commit.  Each group's lines are resolved against the phase-1 customers,
    checked, skipped if their order is already stored, numbered after the
@@ -96,12 +97,16 @@ def run_backfill(
     (for runs cut into time slots).
     """
     spark = pages.sparkSession
-    lines, _ = prepare_lines(pages, source_tz)
     if not _exists(spark, run.path("customers_done")):
+        lines, _ = prepare_lines(pages, source_tz, checkpoint=False)
+        path = run.path(f"lines-{uuid.uuid4().hex}")
+        lines.write.parquet(path)
+        lines = spark.read.schema(lines.schema).parquet(path)
         upsert = upsert_feed_customers(lines, customers)
         upsert.table.write.mode("overwrite").parquet(run.path("customers"))
         upsert.rejects.write.mode("overwrite").parquet(run.path("rejected_customers"))
-        spark.range(1).write.mode("overwrite").parquet(run.path("customers_done"))
+        spark.createDataFrame([(path,)], "lines string").write.mode("overwrite").parquet(run.path("customers_done"))
+    lines = spark.read.parquet(spark.read.parquet(run.path("customers_done")).first()["lines"])
     customers_next = spark.read.parquet(run.path("customers"))
 
     done = done_windows(spark, run)
