@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.catalog import Warehouse, load_catalog
 from vitrine.plans.orders import load_daily_orders
+from vitrine.schemas import PAGE_COLUMNS
+from vitrine.session import new_run_dir
 from vitrine.sources.store import WarehouseStore
 
 LINE_KEYS = ["fetch_id", "page_no", "order_pos", "line_pos", "batch_start", "order_id"]
@@ -41,8 +43,13 @@ def catch_up(store: WarehouseStore, pages: DataFrame, first_run_date: str, last_
     """
     first, last = (dt.date.fromisoformat(d) - dt.timedelta(days=1) for d in (first_run_date, last_run_date))
     landed = pages.where(F.col("batch_start").between(first, last) & (F.col("batch_start") == F.col("batch_end")))
-    for (day,) in landed.select("batch_start").distinct().orderBy("batch_start").collect():
-        load_day(store, pages, (day + dt.timedelta(days=1)).isoformat())
+    # The landed pages are read once and dealt out by day, so each load reads only its own.
+    path = new_run_dir(store.spark, "days")
+    landed.select(*PAGE_COLUMNS).withColumn("day", F.col("batch_start")).write.partitionBy("day").parquet(path)
+    by_day = store.spark.read.schema(landed.select(*PAGE_COLUMNS, F.col("batch_start").alias("day")).schema).parquet(path)
+    for (day,) in by_day.select("day").distinct().orderBy("day").collect():
+        own = by_day.where(F.col("day") == F.lit(day)).drop("day")
+        load_day(store, own, (day + dt.timedelta(days=1)).isoformat())
 
 
 def reload_catalog(store: WarehouseStore, sheet_rows: DataFrame, label: str) -> None:
