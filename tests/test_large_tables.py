@@ -45,6 +45,18 @@ def test_erasure_hands_python_few_pages_at_once(spark, monkeypatch, tmp_path):
     assert max(int(r["body"]) for r in written.collect()) <= PAGES_AT_ONCE
 
 
+def test_streams_take_many_small_files_at_once(spark, monkeypatch, tmp_path):
+    many_pages(spark, 6).repartition(6, "fetch_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    at = [str(tmp_path / name) for name in ("in", "out", "decoded", "loaded")]
+    streams.decode_stream(spark, *at[:3], files_per_trigger=None).awaitTermination()
+    assert len(streams.committed_epochs(spark, at[1])) == 1
+    assert streams.decoded_orders(spark, at[1]).count() == 6
+    loads = []
+    monkeypatch.setattr(streams, "load_landed", lambda store, batch, label, tz: loads.append(batch.count()))
+    streams.warehouse_stream(spark, at[0], at[1], at[3], files_per_trigger=None).awaitTermination()
+    assert loads == [6]
+
+
 def test_restarted_backfill_parses_no_page_again(spark, sf0001, tmp_path):
     run, pages = BackfillRun(str(tmp_path)), tables.pages(spark, sf0001)
     rest = tables.customers(spark, sf0001), tables.orders(spark, sf0001), load_catalog(tables.sheet_rows(spark, sf0001)).kits, run
