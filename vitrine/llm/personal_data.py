@@ -87,11 +87,14 @@ def certain_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def words_beside(text: str, at: int, step: int) -> list[str]:
-    """Up to two whole words before (``step`` -1) or after ``at``, the nearest first."""
+    """Up to two whole words before (``step`` -1) or after ``at``, the nearest first.
+
+    A dash or another mark that stands alone is no word.
+    """
     size = 64
     while True:
         near = text[max(0, at - size) : at] if step < 0 else text[at : at + size]
-        words = [w for w in (w.strip(EDGES).lower() for w in near.split()[::step]) if w]
+        words = [w for w in (w.strip(EDGES).lower() for w in near.split()[::step]) if any(map(str.isalnum, w))]
         # The last word found may be cut off.
         if len(words) > 2 or size >= len(text):
             return words[:2]
