@@ -22,6 +22,7 @@ from vitrine.llm import bpe, personal_data
 from vitrine.llm.line_dedup import dedup_lines
 from vitrine.llm.packing import BestFit, pack_documents
 from vitrine.llm.simhash import simhash_groups
+from vitrine.llm.tokens import encode_parts
 
 BLANKS = " \t\n\x0b\x0c\r"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -109,6 +110,27 @@ def test_bpe_equals_tiktoken_and_decodes_back(spark, ranks):
         assert bytes(r["decoded"]) == text.encode()
 
 
+def test_bpe_encodes_new_words_together(ranks):
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    words = sorted({w for i in range(200) for w in prose(i, 40).split()} | {"aaaaaaaa", "xyxyxyxy", "ééé", "z" * 64, "z" * 65})
+    found = bpe.encode_words(words, ranks, bpe.Merges(ranks), own.encode_ordinary)
+    assert {w: list(struct.unpack(f"<{len(ids) // 4}i", ids)) for w, ids in found.items()} == {
+        w: own.encode_ordinary(w) for w in words}
+
+
+def test_chunks_are_encoded_once():
+    asked, known = [], {}
+
+    def encode(parts):
+        asked.extend(parts)
+        return {p: struct.pack(f"<{len(p)}i", *map(ord, p)) for p in parts}
+
+    for texts in ([["ab", "c", "ab"], [], ["c"]], [["ab", "d"]], [[]]):
+        tokens, ends = encode_parts(texts, known, 10, encode)
+        assert [bytes(tokens[a:b].tolist()).decode() for a, b in zip(ends, ends[1:])] == ["".join(t) for t in texts]
+    assert asked == ["ab", "c", "d"]
+
+
 def test_packing_loses_no_token(spark):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     texts = [prose(i, 20 + i * 23) for i in range(50)] + ["<|endoftext|> a  b"] + ODD_TEXTS
