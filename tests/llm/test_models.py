@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -12,6 +13,7 @@ import numpy as np
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 from vitrine.llm.language_model import DISCOUNT, draw_tables, score_texts
 from vitrine.llm.quality import grade_documents, grades_of, select_documents, train
+from vitrine.session import shared_dir
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -87,6 +89,13 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)
 
 
+def test_language_model_leaves_only_its_scores_on_disk(spark):
+    before = set(os.listdir(shared_dir(spark)))
+    rows = score_texts(documents(spark, [chain(i, 80) for i in range(30)]))
+    made = set(os.listdir(shared_dir(spark))) - before
+    assert len(made - {"checkpoints"}) == 1 and rows.count() == 30
+
+
 def test_tables_are_drawn_from_their_exact_distribution():
     # Ways to seat four customers at one to four tables, by the sizes of the tables.
     def table(size):

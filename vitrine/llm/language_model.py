@@ -12,35 +12,51 @@ depend on each other.  Rows are therefore (context, word) pairs and not whole
 restaurants, and a frequent context is spread over many tasks.  A dish with
 one customer has one table, so only pairs met again take part in the sweeps.
 
-Words are told apart by 64-bit hashes.  Defined results for odd rows: a null
-text counts as empty and has just its end; repeated rows are scored each; a
-row without a ``doc_id`` belongs to the training part.
+Words are told apart by 64-bit hashes.  Texts, words and pairs are kept in
+blocks of some megabytes, as arrays.  Texts ask the parts that hold their words
+and pairs, so that only pairs met again have to be stored, and the answers come
+in the order asked.
+
+Defined results for odd rows: a null text counts as empty and has just its end;
+repeated rows are scored each; a row without a ``doc_id`` belongs to the
+training part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.store import stored
+from vitrine.llm.store import ScratchTables, stored
+from vitrine.session import pages_at_once
 
 END = b"\n"  # no word holds a blank
 DISCOUNT, STRENGTH = 0.75, 1.0
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
+BLOCK_BYTES = 4_000_000
+BLOCKS_AT_ONCE = 8
+PART_BYTES = 4_000_000
+PAIR_SLICES, TEXT_SLICES = 2, 3  # pairs and texts are moved in so many goes, each of which needs disk
 EXACT = 256  # dishes with more customers are seated in groups
 
-
-def words_of(text: bytes | None) -> list[bytes]:
-    """A text's words, A-Z in lower case, and its end."""
-    return [*(text or b"").lower().split(), END]
+BLOCKS = "part long, source long, kind string, arrays array<binary>"
+ARROW_BLOCKS = pa.schema(
+    {"part": pa.int64(), "source": pa.int64(), "kind": pa.string(), "arrays": pa.list_(pa.binary())}
+)
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
+Block = tuple  # (part, source, kind, *arrays)
 
 
 def word_hash(word: bytes) -> int:
@@ -48,14 +64,9 @@ def word_hash(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-class Hashes(dict):
-    """Hash of each word, kept for the words met last."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        found = self[word] = word_hash(word)
-        return found
+def words_of(text: bytes | None) -> list[bytes]:
+    """A text's words, A-Z in lower case, and its end."""
+    return [*(text or b"").lower().split(), END]
 
 
 def mixed(*parts: np.ndarray | int) -> np.ndarray:
@@ -74,30 +85,101 @@ def uniform(*parts: np.ndarray | int) -> np.ndarray:
     return ((mixed(*parts) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
-def successions(texts: list[bytes | None], hashes: Hashes, apart: bool) -> tuple[np.ndarray, ...]:
-    """(text, context, word, n) of the distinct pairs, in each text or in all."""
-    words = [words_of(t) for t in texts]
-    lengths = [len(w) for w in words]
-    word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
-    # Texts follow each other's ends, as every text starts after one.
-    context = np.concatenate([[hashes[END]], word[:-1]])
-    text = np.repeat(np.arange(len(texts)), lengths)
-    _, at, n = np.unique(mixed(context, word, text * apart), return_index=True, return_counts=True)
-    return text[at], context[at], word[at], n
+def packed(values: np.ndarray) -> bytes:
+    """``values`` in the narrowest type that holds them, after the type's letter."""
+    kind = values.dtype
+    if kind.kind != "f":
+        kind = np.dtype("int64") if values.min(initial=0) < 0 else np.min_scalar_type(int(values.max(initial=0)))
+    return kind.char.encode() + values.astype(kind).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    values = np.frombuffer(data, chr(data[0]), offset=1)
+    return values.astype(float if values.dtype.kind == "f" else np.int64)
+
+
+def to_arrow(blocks: Iterable[Block]) -> pa.Table:
+    blocks = list(blocks)
+    columns = [[b[i] for b in blocks] for i in range(3)] + [[list(map(packed, b[3:])) for b in blocks]]
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_BLOCKS)], schema=ARROW_BLOCKS)
+
 
+def from_arrow(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
+    for part, source, kind, arrays in zip(*(c for c in rows.columns)):
+        yield part.as_py(), source.as_py(), kind.as_py(), *map(unpacked, arrays.as_py())
 
-def count_successions(texts: DataFrame) -> DataFrame:
-    """(context, word, n): how often each word follows each other one."""
+
+def each_block(blocks: DataFrame, change: Callable[..., Iterable[Block]]) -> DataFrame:
+    """What ``change`` makes of each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        for batch in batches:
+            for block in from_arrow(batch):
+                yield from to_arrow(change(*block)).to_batches()
+
+    return blocks.mapInArrow(run, BLOCKS)
+
+
+def by_kind(rows: pa.Table) -> dict[str, dict[int, list[np.ndarray]]]:
+    """Arrays of a part's blocks by kind and source."""
+    found = defaultdict(dict)
+    for _, source, kind, *arrays in from_arrow(rows):
+        found[kind][source] = arrays
+    return found
+
+
+def each_part(blocks: DataFrame, change: Callable[[int, dict], Iterable[Block]]) -> DataFrame:
+    """What ``change`` makes of all blocks of a part, given by kind and source."""
+
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return to_arrow(change(key[0].as_py(), by_kind(table)))
+
+    return blocks.groupBy("part").applyInArrow(run, BLOCKS)
+
+
+def dealt(keys: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    """Each part with the rows whose keys belong there."""
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return list(zip(found.tolist(), np.split(order, starts[1:])))
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of some megabytes of text: its distinct words, and tokens that number these."""
+
+    def block(number: int, rows: pa.Table) -> Block:
+        texts = [words_of(t) for t in rows["text"].to_pylist()]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        tokens = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+        words, place = np.unique(np.fromiter(map(word_hash, numbers), np.int64, len(numbers)), return_inverse=True)
+        tokens = place[tokens]
+        doc_id, held_out = rows["doc_id"], rows["held_out"]
+        return (number, number, "texts", words, tokens, lengths, held_out.to_numpy().astype(int),
+                doc_id.fill_null(0).to_numpy(), doc_id.is_null().to_numpy().astype(int))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                found = successions(batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist(), hashes, False)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[1:]], ["context", "word", "n"])
+                waiting.append(batch.slice(start, TEXTS_AT_ONCE))
+                size += pc.sum(pc.binary_length(waiting[-1]["text"])).as_py() or 0
+                if size >= BLOCK_BYTES:
+                    yield from to_arrow([block(number, pa.Table.from_batches(waiting))]).to_batches()
+                    waiting, size, number = [], 0, number + 1
+        if waiting:
+            yield from to_arrow([block(number, pa.Table.from_batches(waiting))]).to_batches()
 
-    counted = texts.mapInArrow(run, "context long, word long, n long")
-    return stored(counted.groupBy("context", "word").agg(F.sum("n").alias("n")), "successions")
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, BLOCKS)
+
+
+def successions(words: np.ndarray, tokens: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(context, word, n in training) of a block's distinct pairs, and each token's pair."""
+    # Texts follow each other's ends, as every text starts after one.
+    context = np.concatenate([np.searchsorted(words, [word_hash(END)]), tokens[:-1]])
+    distinct, pair = np.unique(context * len(words) + tokens, return_inverse=True)
+    return *np.divmod(distinct, len(words)), np.bincount(pair[trained], minlength=len(distinct)), pair
 
 
 @cache
@@ -150,64 +232,128 @@ def draw_openness(tables: np.ndarray, *key: np.ndarray | int) -> np.ndarray:
         left, trial = left[~good], trial + 1
     return out
 
+def count_pairs(texts: DataFrame, parts: int, piece: int) -> DataFrame:
+    """Pairs met in training that more than one token or block has, for each part.
 
-def with_tables(rows: DataFrame, *key: int) -> DataFrame:
-    """``rows`` (context, word, n, kept, tables of the context, menu) with each dish's tables drawn anew."""
+    Each block of texts is told which of its pairs these are.  A pair that is
+    not among them has in training the tokens that its block has, one at most.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word, n, kept, seated, menu = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            drawn = draw_tables(n, draw_openness(seated, context, *key) * menu, uniform(context, word, *key))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (context, word, n, kept, drawn)], ["context", "word", "n", "kept", "drawn"]
-            )
+    def send(_, source, kind, words, tokens, lengths, held_out, *ids):
+        context, word, n, _ = successions(words, tokens, np.repeat(held_out == 0, lengths))
+        for part, rows in dealt(mixed(words[context], words[word]), parts):
+            if part % PAIR_SLICES == piece:
+                yield part, source, "pairs", words[context[rows]], words[word[rows]], n[rows]
 
-    columns = rows.select("context", "word", "n", "kept", "tables", "menu")
-    return columns.mapInArrow(run, "context long, word long, n long, kept long, drawn long")
+    def meet(part, found):
+        context, word, n = map(np.concatenate, zip(*found["pairs"].values()))
+        _, pair, blocks = np.unique(mixed(context, word), return_inverse=True, return_counts=True)
+        one = np.zeros(len(blocks), np.int64)
+        one[pair] = np.arange(len(pair))
+        total = np.bincount(pair, n).astype(np.int64)
+        shared = (total > 1) | (total == 1) & (blocks > 1)
+        number, one = np.cumsum(shared) - 1, one[shared]
+        yield part, part, "pairs", *words_in(context[one], word[one]), total[shared], 0 * one
+        start = 0
+        for source, (_, _, own) in found["pairs"].items():
+            of_block = pair[start : start + len(own)]
+            at, start = np.flatnonzero(shared[of_block]), start + len(own)
+            yield part, source, "places", at, number[of_block[at]]
 
+    return each_part(each_block(texts, send), meet)
 
-def sample_restaurants(pairs: DataFrame, sweeps: int, burn_in: int, seed: int) -> tuple[DataFrame, ...]:
-    """Pairs, contexts and words with what the sweeps after ``burn_in`` found.
 
-    Pairs have ``kept``, the sum of their tables.  Contexts have ``backoffs``,
-    the share that each sweep leaves to the parent, and words have ``menus``,
-    their probability there.  The last result is that of an unseen word.
-    """
+def words_in(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words of some pairs, with the places of each pair's two."""
+    words, place = np.unique(np.concatenate([context, word]), return_inverse=True)
+    return words, place[: len(word)], place[len(word) :]
 
-    def side(name: str) -> DataFrame:
-        return stored(pairs.groupBy(name).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")), name)
 
-    contexts, words = side("context"), side("word")
-    flat = 1 / (words.count() + 1)
-    contexts = contexts.select("*", F.lit(0).cast("long").alias("tables"), F.array().cast("array<double>").alias("backoffs"))
-    words = words.select("*", F.lit(flat).alias("menu"), F.array().cast("array<double>").alias("menus"))
-    seats = pairs.where("n > 1").withColumn("kept", F.lit(0).cast("long"))
-    root_tables, unseen = 0, []
-    for sweep in range(sweeps):
-        keep = sweep >= burn_in
-        rows = seats.join(contexts.select("context", "tables"), "context").join(words.select("word", "menu"), "word")
-        drawn = stored(with_tables(rows, seed, sweep), "seats")
-        seats = drawn.select("context", "word", "n", (F.col("kept") + F.col("drawn") * int(keep)).alias("kept"))
+def count_words(texts: DataFrame, pairs: DataFrame, parts: int) -> DataFrame:
+    """Words of each part with their tokens in training, and those outside the counted pairs.
 
-        tables = F.col("once") + F.coalesce("drawn", F.lit(0))
-        backoff = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
-        contexts = contexts.join(drawn.groupBy("context").agg(F.sum("drawn").alias("drawn")), "context", "left").select(
-            "context", "n", "once", tables.alias("tables"), "backoffs")
-        contexts = stored(contexts.withColumn("backoffs", F.concat("backoffs", F.array(backoff)) if keep else F.col("backoffs")), "contexts")
+    Everyone who asked is noted with the places of the words, in the order asked.
+    """
 
+    def of_texts(_, source, kind, words, tokens, lengths, held_out, *ids):
+        n = np.bincount(tokens[np.repeat(held_out == 0, lengths)], minlength=len(words))
+        for part, rows in dealt(mixed(words), parts):
+            yield part, source, "texts", words[rows], n[rows], 0 * rows, 0 * rows
+
+    def of_pairs(_, source, kind, words, first, second, n, kept):
+        sums = [np.bincount(x, n, len(words)).astype(np.int64) for x in (first, second)]
+        for part, rows in dealt(mixed(words), parts):
+            yield part, source, "pairs", words[rows], 0 * rows, sums[0][rows], sums[1][rows]
+
+    def meet(part, found):
+        asked = [(kind, source, *arrays) for kind in found for source, arrays in found[kind].items()]
+        words, place = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
+        n, first, second = (
+            np.bincount(place, np.concatenate([a[i] for a in asked]), len(words)).astype(np.int64) for i in (3, 4, 5)
+        )
+        yield part, part, "words", words, n, n - first, n - second
+        yield part, part, "sums", np.array([n.sum(), (n > 0).sum()])
+        ends = np.cumsum([len(a[2]) for a in asked])
+        for (kind, source, *_), places in zip(asked, np.split(place, ends[:-1])):
+            yield part, source, kind, places
+
+    return each_part(each_block(texts, of_texts).unionByName(each_block(pairs, of_pairs)), meet)
+
+
+def seat_pairs(pairs: DataFrame, menus: DataFrame, parts: int, parent: tuple[float, float], keep: bool, *key: int) -> DataFrame:
+    """Pairs with their tables drawn anew, and the sums of these for the parts of the words."""
+
+    def seat(part, found):
+        words, first, second, n, kept = found["pairs"][part]
+        openness, ordered, own = np.zeros((3, len(words)))
+        asked = dealt(mixed(words), parts)
+        for source, rows in asked:
+            openness[rows], ordered[rows], own[rows] = found["menus"][source]
+        menu = (ordered - DISCOUNT * own + parent[0]) / parent[1]
+        drawn = draw_tables(n, openness[first] * menu[second], uniform(words[first], words[second], *key))
+        yield part, part, "pairs", words, first, second, n, kept + drawn * keep
+        sums = [np.bincount(x, drawn, len(words)).astype(np.int64) for x in (first, second)]
+        for source, rows in asked:
+            yield source, part, "drawn", sums[0][rows], sums[1][rows]
+
+    return each_part(pairs.unionByName(menus), seat)
+
+
+def seat_words(words: DataFrame, places: DataFrame, drawn: DataFrame, keep: bool, root: float, seed: int, sweep: int) -> DataFrame:
+    """Words with the tables of their restaurants and at the parent, and what the pairs need of these."""
+
+    def seat(part, found):
+        word, n, first, second, *history = found["words"][part]
+        tables, ordered = first.copy(), second.copy()
+        for source, sums in found["drawn"].items():
+            rows = found["pairs"][source][0]
+            tables[rows] += sums[0]
+            ordered[rows] += sums[1]
         # The parent's customers are the tables of all restaurants.
-        ordered = words.join(drawn.groupBy("word").agg(F.sum("drawn").alias("drawn")), "word", "left").select(
-            F.lit(0).cast("long").alias("context"), "word", tables.alias("n"), F.lit(0).cast("long").alias("kept"),
-            F.lit(root_tables).cast("long").alias("tables"), F.lit(flat).alias("menu"))
-        root = stored(with_tables(ordered, seed, sweep, 1), "parent").select("word", F.col("n").alias("ordered"), "drawn")
-        customers, root_tables = (x or 0 for x in root.agg(F.sum("ordered"), F.sum("drawn")).first())
-        new = (STRENGTH + DISCOUNT * root_tables) * flat
-        menu = (F.col("ordered") - DISCOUNT * F.col("drawn") + new) / (STRENGTH + customers)
-        words = words.drop("menu").join(root, "word").select("word", "n", "once", menu.alias("menu"), "menus")
-        words = stored(words.withColumn("menus", F.concat("menus", F.array("menu")) if keep else F.col("menus")), "words")
-        unseen += [new / (STRENGTH + customers)] * keep
-    once = pairs.where("n = 1").withColumn("kept", F.lit(sweeps - burn_in).cast("long"))
-    return seats.unionByName(once), contexts, words, unseen
+        own, again = np.minimum(ordered, 1), np.flatnonzero(ordered > 1)
+        own[again] = draw_tables(ordered[again], np.full(len(again), root), uniform(0, word[again], seed, sweep, 1))
+        yield part, part, "words", word, n, first, second, *history, *[tables, ordered, own] * keep
+        yield part, part, "sums", np.array([ordered.sum(), own.sum()])
+        asked = np.zeros(len(word), bool)
+        for (rows,) in found["pairs"].values():
+            asked[rows] = True
+        openness = np.zeros(len(word))
+        openness[asked] = draw_openness(tables[asked], word[asked], seed, sweep + 1)
+        for source, (rows,) in found["pairs"].items():
+            yield source, part, "menus", openness[rows], ordered[rows], own[rows]
+
+    return each_part(words.unionByName(places).unionByName(drawn), seat)
+
+
+def first_menus(words: DataFrame, seed: int) -> DataFrame:
+    """What the pairs need of their words before any table is known."""
+
+    def send(part, found):
+        openness = draw_openness(np.zeros(len(found["words"][part][0])), found["words"][part][0], seed, 0)
+        for source, (rows,) in found["pairs"].items():
+            yield source, part, "menus", openness[rows], 0 * rows, 0 * rows
+
+    return each_part(words, send)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -215,22 +361,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def text_successions(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, held_out, context, word, times) of the distinct pairs of each text."""
+def of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
+    return blocks.where(F.col("kind").isin(*kinds))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                text, context, word, n = successions(part.column(3).to_pylist(), hashes, True)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i).take(pa.array(text)) for i in range(3)), *map(pa.array, (context, word, n))],
-                    ["row", "doc_id", "held_out", "context", "word", "times"],
-                )
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    return rows.mapInArrow(run, "row long, doc_id long, held_out boolean, context long, word long, times long")
+def totals(blocks: DataFrame) -> list[int]:
+    """Sums over all parts of the numbers in their blocks."""
+    return [sum(x) for x in zip(*(unpacked(r[0][0]).tolist() for r in blocks.select("arrays").collect()))]
 
 
 def score_texts(docs: DataFrame, sweeps: int = 6, burn_in: int = 2, seed: int = 0) -> DataFrame:
@@ -242,39 +379,93 @@ def score_texts(docs: DataFrame, sweeps: int = 6, burn_in: int = 2, seed: int =
     docs = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), is_held_out(F.col("doc_id")).alias("held_out")
     )
-    pairs = count_successions(docs.where(~F.col("held_out")).select("text"))
-    seats, contexts, words, unseen = sample_restaurants(pairs, sweeps, burn_in, seed)
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    contexts = contexts.select("context", F.col("n").alias("customers"), "backoffs")
-    words = words.select("word", F.col("n").alias("count"), "menus")
-
-    # A new context leaves everything to the parent.
-    backoffs = F.coalesce("backoffs", F.array(*[F.lit(1.0)] * len(unseen)))
-    menus = F.coalesce("menus", F.array(*map(F.lit, unseen)))
-    parent = sum(F.get(backoffs, i) * F.get(menus, i) for i in range(len(unseen))) / len(unseen)
-    own = (F.col("n") - DISCOUNT * F.col("kept") / len(unseen)) / (STRENGTH + F.col("customers"))
-    seen = seats.join(contexts, "context").join(words, "word").select("context", "word", "count", F.log10(own + parent).alias("score"))
-
-    found = text_successions(docs).join(stored(seen, "scores"), ["context", "word"], "left")
-    found = stored(
-        found.groupBy("row", "doc_id", "held_out", F.when(F.col("score").isNull(), F.struct("context", "word")).alias("new")).agg(
-            *sums_of(tokens, distinct)), "text-scores")
-    new = found.where("new IS NOT NULL").select("row", "doc_id", "held_out", "new.*", F.col("n_tokens").alias("times"))
-    new = new.join(contexts, "context", "left").join(words, "word", "left").withColumn("score", F.log10(parent))
-    parts = found.where("new IS NULL").drop("new").unionByName(
-        new.groupBy("row", "doc_id", "held_out").agg(*sums_of(tokens, distinct)))
-    sums = {c: F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")}
-    return parts.groupBy("row", "doc_id", "held_out").agg(*sums.values()).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
-
-
-def sums_of(tokens: int, distinct: int) -> list[Column]:
-    """A text's sums over its pairs (times, count of the word, score)."""
-    count = F.coalesce("count", F.lit(0))
-    return [
-        F.sum("times").alias("n_tokens"),
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.log10((count + 1) / (tokens + distinct + 1))).alias("base_score"),
-        F.sum(F.col("times") * F.col("score")).alias("score"),
-    ]
+    with ScratchTables(docs.sparkSession) as tables:
+        texts = tables.put("texts", text_blocks(docs))
+        with pages_at_once(docs.sparkSession, BLOCKS_AT_ONCE):
+            scores = score_blocks(tables, texts, sweeps, burn_in, seed)
+            return stored(scores, "text-scores")
+
+
+def score_blocks(tables: ScratchTables, texts: DataFrame, sweeps: int, burn_in: int, seed: int) -> DataFrame:
+    """Scores of the documents of all blocks, by Gibbs sweeps over the pairs met again."""
+    size = texts.agg(F.sum(F.length(F.col("arrays")[1]))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    counted = [tables.put(f"pairs-{i}", count_pairs(texts, parts, i)) for i in range(PAIR_SLICES)]
+    pairs = tables.put("seats", of_kind(reduce(DataFrame.unionByName, counted), "pairs"))
+    places = [tables.put(f"pairs-{i}", of_kind(c, "places")) for i, c in enumerate(counted)]
+    places = reduce(DataFrame.unionByName, places)
+    known = tables.put("words", count_words(texts, pairs, parts))
+    tokens, distinct = totals(of_kind(known, "sums")) or (0, 0)
+    flat = 1 / (distinct + 1)
+    words, menus = of_kind(known, "words"), first_menus(of_kind(known, "words", "pairs"), seed)
+    customers, root_tables, parents = 0, 0, []
+    for sweep in range(sweeps):
+        keep = sweep >= burn_in
+        parent = ((STRENGTH + DISCOUNT * root_tables) * flat, STRENGTH + customers)
+        seats = tables.put("seats", seat_pairs(pairs, menus, parts, parent, keep, seed, sweep))
+        weight = draw_openness(np.array([root_tables]), 0, seed, sweep, 1)[0] * flat
+        seated = seat_words(words, of_kind(known, "pairs"), of_kind(seats, "drawn"), keep, weight, seed, sweep)
+        seated = tables.put("tables", seated)
+        customers, root_tables = totals(of_kind(seated, "sums")) or (0, 0)
+        pairs, words, menus = of_kind(seats, "pairs"), of_kind(seated, "words"), of_kind(seated, "menus")
+        parents += [((STRENGTH + DISCOUNT * root_tables) * flat, STRENGTH + customers)] * keep
+
+    # The texts need no more than the numbers found, in the order they asked.
+    pairs = tables.put("seats", pairs.withColumn("arrays", F.slice("arrays", 4, 2)))
+    numbers = F.filter("arrays", lambda _, i: (i == 1) | (i > 3))
+    words = tables.put("tables", words.withColumn("arrays", numbers))
+    known = tables.put("words", of_kind(known, "texts"))
+
+    def tell_words(part, found):
+        n, *history = found["words"][part]
+        for source, (rows,) in found["texts"].items():
+            yield source, part, "words", n[rows], *(h[rows] for h in history)
+
+    def tell_pairs(part, found):
+        n, kept = found["pairs"][part]
+        for source, (at, rows) in found["places"].items():
+            yield source, part, "pairs", at, n[rows], kept[rows]
+
+    def score(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return score_block(key[0].as_py(), by_kind(table), parts, tokens, distinct, parents)
+
+    scores = []
+    for i in range(TEXT_SLICES):
+        here = F.pmod(F.hash("source"), F.lit(TEXT_SLICES)) == i
+        told = each_part(words.unionByName(known.where(here)), tell_words).unionByName(
+            each_part(pairs.unionByName(places.where(here)), tell_pairs))
+        found = texts.where(here).unionByName(told).groupBy("part").applyInArrow(score, SCORES)
+        scores.append(tables.put(f"scores-{i}", found))
+    return reduce(DataFrame.unionByName, scores)
+
+
+def score_block(
+    number: int, found: dict, parts: int, total: int, distinct: int, parents: list[tuple[float, float]]
+) -> pa.Table:
+    """Scores of a block's documents, given what all parts know of its words and pairs."""
+    words, tokens, lengths, held_out, doc_id, no_id = found["texts"][number]
+    context, word, n, pair = successions(words, tokens, np.repeat(held_out == 0, lengths))
+    kept = n * len(parents)
+    for part, rows in dealt(mixed(words[context], words[word]), parts):
+        if part in found["pairs"]:
+            at, n[rows[at]], kept[rows[at]] = found["pairs"][part]
+    count, history = np.zeros(len(words), np.int64), np.zeros((3 * len(parents), len(words)), np.int64)
+    for part, rows in dealt(mixed(words), parts):
+        count[rows], *history[:, rows] = found["words"][part]
+
+    score = (n - DISCOUNT * kept / len(parents)) / (STRENGTH + count[context])
+    for (new, customers), tables, ordered, own in zip(parents, history[::3], history[1::3], history[2::3]):
+        backoff = (STRENGTH + DISCOUNT * tables) / (STRENGTH + count)
+        menu = (ordered - DISCOUNT * own + new) / customers
+        score += backoff[context] * menu[word] / len(parents)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    base = np.log10((count + 1) / (total + distinct + 1))
+    return pa.table({
+        "doc_id": pa.array(doc_id, mask=no_id > 0),
+        "held_out": held_out > 0,
+        "n_tokens": lengths,
+        "n_known": np.bincount(text, count[tokens] > 0).astype(np.int64),
+        "train_tokens": np.full(len(lengths), total),
+        "base_score": np.bincount(text, base[tokens]),
+        "score": np.bincount(text, np.log10(score)[pair]),
+    })
