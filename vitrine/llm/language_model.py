@@ -44,7 +44,7 @@ END = b"\n"  # no word holds a blank
 DISCOUNT, STRENGTH = 0.75, 1.0
 TEXTS_AT_ONCE = 64
 BLOCK_BYTES = 4_000_000
-BLOCKS_AT_ONCE = 8
+BLOCKS_AT_ONCE = 32
 PART_BYTES = 4_000_000
 PAIR_SLICES, TEXT_SLICES = 2, 3  # pairs and texts are moved in so many goes, each of which needs disk
 EXACT = 256  # dishes with more customers are seated in groups
