@@ -10,7 +10,7 @@ from vitrine.operators import keys
 from vitrine.operators.loads import append_order_lines, upsert_customers
 from vitrine.plans import erasure, jobs, profile
 from vitrine.plans.catalog import load_catalog
-from vitrine.plans.orders import prepare_lines
+from vitrine.plans.orders import load_orders, prepare_lines
 from vitrine.plans.resume import BackfillRun, final_orders, run_backfill
 from vitrine.session import PAGES_AT_ONCE
 from vitrine.sources import tables
@@ -88,3 +88,25 @@ def test_customers_are_compared_with_part_of_the_table(spark):
     part = spark.createDataFrame([(1, "A", "a@example.com", "1", None)], "id long, name string, email string, cpf string, phone string")
     table = upsert_customers(part, contacts, ["at"], start_after=70).table
     assert sorted((r["id"], r["cpf"]) for r in table.collect()) == [(1, "1"), (71, "9")]
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unreadable_pages_are_found_without_another_parse(spark):
+    day = "2024-03-04", "2024-03-04"
+    # Made up: one page is cut off, one has no orders.
+    texts = [body([order(1), order(2, status="open"), order(3, lines=[])]), body([order(4)])[:-9], body([])]
+    pages = pages_df(spark, [page(n, *day, 1, "2024-03-05T01:00:00", t) for n, t in enumerate(texts)] * 2)
+    lines, rejected = prepare_lines(pages)
+    assert "from_json" not in plan_text(rejected)
+    assert [(r["fetch_id"], r["reason"]) for r in rejected.collect()] == [(1, "invalid_json")]
+    assert [int(r["order_id"]) for r in lines.collect()] == [1]
+
+
+def test_checked_lines_carry_no_contacts_or_values_as_sent(spark):
+    stored = [spark.createDataFrame([], s) for s in (jobs.schemas.CUSTOMERS, jobs.schemas.ORDERS, jobs.schemas.KITS)]
+    load = load_orders(many_pages(spark, 2), *stored)
+    assert not {"name", "email", "phone", "kit_name", "raw_total_value", "raw_order_date"} & set(load.lines.columns)
+    assert [r["customer_id"] for r in load.appended.collect()] == [1]
