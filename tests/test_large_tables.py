@@ -110,3 +110,14 @@ def test_checked_lines_carry_no_contacts_or_values_as_sent(spark):
     load = load_orders(many_pages(spark, 2), *stored)
     assert not {"name", "email", "phone", "kit_name", "raw_total_value", "raw_order_date"} & set(load.lines.columns)
     assert [r["customer_id"] for r in load.appended.collect()] == [1]
+
+
+def test_known_and_new_customers_are_told_apart_by_one_comparison(spark):
+    columns = "id long, name string, email string, cpf string, phone string"
+    known = spark.createDataFrame([(1, "A", "a@example.com", "1", None)], columns)
+    contacts = spark.createDataFrame(
+        [("2024-03-04", "2024-03-04", cpf, "N", None, "n@example.com", 1) for cpf in "12"],
+        "batch_start string, batch_end string, cpf string, name string, phone string, email string, at int")
+    table = upsert_customers(known, contacts, ["at"]).table
+    assert "FullOuter" not in plan_text(table)
+    assert sorted((r["id"], r["name"], r["cpf"]) for r in table.collect()) == [(1, "N", "1"), (2, "N", "2")]

@@ -8,6 +8,7 @@ join.  Rule names read ``<column>:<rule>``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,11 @@ CUSTOMER_MAX_LENGTH = {"cpf": 14, "name": 100, "email": 50, "phone": 20}
 
 def rule_list(rules: Sequence[tuple[str, Column]]) -> Column:
     """Names of the rules whose condition holds, ascending."""
-    return F.array_sort(
+    broken = F.array_sort(
         F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     )
+    # Nearly every row is fine; only for the others are names gathered and sorted.
+    return F.when(reduce(Column.__or__, [cond for _, cond in rules]), broken).otherwise(F.array().cast("array<string>"))
 
 
 def line_rules() -> list[tuple[str, Column]]:

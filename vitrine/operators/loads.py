@@ -17,6 +17,7 @@ from vitrine.operators.constraints import customer_rules, rule_list
 from vitrine.operators.keys import max_value, number_rows
 from vitrine.operators.orders import first_order_occurrence
 from vitrine.schemas import CUSTOMER_COLUMNS, LINE_ARRIVAL, ORDER_COLUMNS
+from vitrine.session import pinned
 
 
 @dataclass
@@ -54,7 +55,8 @@ def upsert_customers(
         ).alias("_new"),
         F.min(F.struct(*arrival)).alias("_first"),
     )
-    merged = current.select(*CUSTOMER_COLUMNS).join(latest, "cpf", "full_outer")
+    # Known and new customers are told apart, numbered and written from it.
+    merged = pinned(current.select(*CUSTOMER_COLUMNS).join(latest, "cpf", "full_outer"), "merged-customers")
     touched = F.col("_new").isNotNull()
     attrs = [
         F.when(touched, F.col("_new." + c)).otherwise(F.col(c)).alias(c)
