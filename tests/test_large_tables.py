@@ -8,6 +8,7 @@ from tests.conftest import rows_of
 from tests.pages_fixture import body, order, page, pages_df
 from vitrine.operators import keys
 from vitrine.operators.loads import append_order_lines, upsert_customers
+from vitrine.operators.repairs import merge_split_customers
 from vitrine.plans import erasure, jobs, profile
 from vitrine.plans.catalog import load_catalog
 from vitrine.plans.orders import load_orders, prepare_lines
@@ -121,3 +122,13 @@ def test_known_and_new_customers_are_told_apart_by_one_comparison(spark):
     table = upsert_customers(known, contacts, ["at"]).table
     assert "FullOuter" not in plan_text(table)
     assert sorted((r["id"], r["name"], r["cpf"]) for r in table.collect()) == [(1, "N", "1"), (2, "N", "2")]
+
+
+def test_merged_customers_are_grouped_once_for_all_order_lines(spark):
+    columns = "id long, name string, email string, cpf string, phone string"
+    customers = spark.createDataFrame([(1, "A", "a@example.com", "1-2", None), (2, "A", "a@example.com", "12", None)], columns)
+    orders = spark.createDataFrame([(n, 7, 2) for n in range(3)], "id long, order_id long, customer_id long")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in jobs.schemas.ORDERS if f.name not in orders.columns}
+    merged, moved = merge_split_customers(customers, orders.withColumns(missing))
+    assert "collect_list" not in plan_text(moved)
+    assert [(r["id"], r["line_count"]) for r in merged.collect()] == [(1, 3)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import digits_only
 from vitrine.operators.keys import number_rows
 from vitrine.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from vitrine.session import pinned
 
 OPTIONAL_TEXTS = [
     "payment_method", "kit_sku", "coupom_code", "delivery_state", "utm_source", "utm_medium", "utm_campaign",
@@ -57,10 +58,14 @@ def merge_split_customers(customers: DataFrame, orders: DataFrame) -> tuple[Data
     known = customers.withColumn("digits", F.when(digits != "", digits))
     groups = known.where("digits is not null").groupBy("digits").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     groups = groups.select(F.col("ids")[0].alias("id"), F.slice("ids", 2, F.size("ids")).alias("merged_ids"))
-    moves = groups.select(F.col("id").alias("stays"), F.explode("merged_ids").alias("customer_id"))
-    moved = orders.join(moves, "customer_id", "left").withColumn("customer_id", F.coalesce("stays", "customer_id"))
-    moved = moved.select(*ORDER_COLUMNS)
-    lines = moved.groupBy(F.col("customer_id").alias("id")).agg(F.count(F.lit(1)).alias("line_count"))
+    # Few customers merge.  Written first, the moves have a known size, so that a
+    # small table of them goes to the order lines instead of these being shuffled.
+    moves = pinned(groups.select(F.col("id").alias("stays"), F.explode("merged_ids").alias("customer_id")), "moves")
+    stays = F.coalesce("stays", "customer_id")
+    moved = orders.join(moves, "customer_id", "left").withColumn("customer_id", stays).select(*ORDER_COLUMNS)
+    # Lines are counted per customer before their ids change, so counts move and not lines.
+    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("line_count"))
+    lines = counts.join(moves, "customer_id", "left").groupBy(stays.alias("id")).agg(F.sum("line_count").alias("line_count"))
     merged = (
         known.join(moves.select(F.col("customer_id").alias("id")), "id", "left_anti")
         .withColumn("cpf", F.coalesce("digits", "cpf"))
