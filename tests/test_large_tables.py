@@ -15,6 +15,7 @@ from vitrine.plans.orders import load_orders, prepare_lines
 from vitrine.plans.resume import BackfillRun, final_orders, run_backfill
 from vitrine.session import PAGES_AT_ONCE
 from vitrine.sources import tables
+from vitrine.sources.store import create_store
 from vitrine.streaming import pages as streams
 
 
@@ -132,3 +133,18 @@ def test_merged_customers_are_grouped_once_for_all_order_lines(spark):
     merged, moved = merge_split_customers(customers, orders.withColumns(missing))
     assert "collect_list" not in plan_text(moved)
     assert [(r["id"], r["line_count"]) for r in merged.collect()] == [(1, 3)]
+
+
+def test_loading_stream_reads_each_landed_body_three_times_at_most(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    create_store(spark, str(tmp_path), {}, {})
+    pages = many_pages(spark, 5).withColumn("body", counted("body"))
+    streams.load_landed(streams.stream_store(spark, str(tmp_path)), pages, "load")
+    assert read.value <= 3 * 5  # to see which fetches are complete, to load them and to keep the others
+    assert streams.stream_store(spark, str(tmp_path)).table("loaded_fetches").count() == 5
